@@ -239,3 +239,111 @@ def hot_key_report_job(spark: SparkSession, tables: str, min_share: float = 0.01
     """Values of keyed_rows.idxnr and source_rows.ref_id holding at least 1% of rows."""
     return hot_key_report([("keyed_rows", table(spark, tables, "keyed_rows"), "idxnr"),
                            ("source_rows", source(spark, tables), "ref_id")], min_share)
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views by name.
+CUTOFF_SQL = "TIMESTAMP '2024-01-15 00:00:00'"
+NOW_SQL = "TIMESTAMP '2024-01-16 00:00:00'"
+LOADED_MARK_SQL = "SELECT max(updated_at) AS mark FROM row_versions"
+ROWS_PER_REF_BUCKET_SQL = """
+SELECT bucket, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT CAST(coalesce(((ref_id % 8) + 8) % 8, 0) AS INTEGER) AS bucket FROM source_rows)
+GROUP BY bucket
+"""
+BALANCED_TIME_RANGES_SQL = f"""
+WITH slots AS (
+  SELECT date_trunc('hour', updated_at) AS slot, count(*) AS rows
+  FROM source_rows WHERE updated_at <= {CUTOFF_SQL} GROUP BY 1),
+placed AS (
+  SELECT slot, rows,
+         coalesce(sum(rows) OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS before,
+         sum(rows) OVER () AS total
+  FROM slots)
+SELECT CAST((before * 4) // total AS INTEGER) AS batch, min(slot) AS lo,
+       max(slot) + INTERVAL 1 HOUR AS hi, CAST(sum(rows) AS BIGINT) AS rows
+FROM placed GROUP BY 1
+"""
+SECOND_TIME_BATCH_SQL = f"""
+SELECT s.id, s.payload, s.ref_id, s.updated_at, b.batch
+FROM source_rows s JOIN ({BALANCED_TIME_RANGES_SQL}) b
+  ON b.batch = 1 AND s.updated_at >= b.lo AND s.updated_at < b.hi
+WHERE s.updated_at <= {CUTOFF_SQL}
+"""
+FIRST_ID_HASH_BATCH_SQL = f"""
+SELECT id, payload, ref_id, updated_at, 0 AS batch FROM source_rows
+WHERE ((id % 4) + 4) % 4 = 0 AND updated_at <= {CUTOFF_SQL}
+"""
+INITIAL_LOAD_ROWS_SQL = f"SELECT * FROM source_rows WHERE updated_at <= {CUTOFF_SQL}"
+HISTORY_AFTER_DELTA_SQL = f"""
+SELECT id, updated_at,
+       CASE WHEN updated_at <= {CUTOFF_SQL} THEN 'initial' ELSE 'delta' END AS load
+FROM source_rows WHERE updated_at <= {NOW_SQL}
+"""
+DELTA_AFTER_MARK_SQL = f"""
+SELECT id, payload, ref_id, updated_at FROM source_rows
+WHERE updated_at > (SELECT max(updated_at) FROM row_versions) AND updated_at <= {NOW_SQL}
+"""
+DISTINCT_HISTORY_SQL = "SELECT DISTINCT * FROM row_versions"
+LATEST_HISTORY_VERSIONS_SQL = """
+SELECT * FROM (SELECT *, max(updated_at) OVER (PARTITION BY id) AS max_date FROM row_versions)
+WHERE updated_at = max_date
+"""
+LATEST_VERSIONS_WITH_DELTA_SQL = f"""
+WITH versions AS (
+  SELECT id, payload, ref_id, updated_at, 'history' AS origin FROM row_versions
+  UNION ALL
+  SELECT id, payload, ref_id, updated_at, 'delta' AS origin FROM ({DELTA_AFTER_MARK_SQL}))
+SELECT id, payload, ref_id, updated_at, origin
+FROM (SELECT *, max(updated_at) OVER (PARTITION BY id) AS m FROM versions)
+WHERE updated_at = m
+"""
+ROWS_NO_DELTA_WILL_LOAD_SQL = """
+SELECT s.id, s.updated_at,
+       (SELECT max(v.updated_at) FROM row_versions v WHERE v.id = s.id) AS loaded_at_latest
+FROM source_rows s
+WHERE s.updated_at <= (SELECT max(updated_at) FROM row_versions)
+  AND NOT EXISTS (SELECT 1 FROM row_versions v WHERE v.id = s.id AND v.updated_at = s.updated_at)
+"""
+VERSIONS_JOINED_ON_ID_AND_REF_SQL = """
+SELECT v.id, v.ref_id, v.updated_at AS version_time, s.updated_at AS source_time,
+       v.batch_no, s.status
+FROM row_versions v JOIN source_rows s ON v.id = s.id AND v.ref_id = s.ref_id
+"""
+VERSIONS_JOINED_ON_ID_SQL = """
+SELECT v.id, v.updated_at AS version_updated_at, s.updated_at AS source_updated_at,
+       v.ref_id AS version_ref_id, s.ref_id AS source_ref_id
+FROM row_versions v JOIN source_rows s ON v.id = s.id
+"""
+SOURCE_WITHOUT_TEXT_AND_PRICE_SQL = """
+SELECT id, status, qty, ref_id, created_at, updated_at FROM source_rows
+"""
+_DESCRIBE = """
+SELECT '{c}' AS "column", count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev,
+       CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max{extra}
+FROM source_rows
+"""
+QTY_PRICE_STATS_SQL = (_DESCRIBE.format(c="qty", extra="") + " UNION ALL "
+                       + _DESCRIBE.format(c="price", extra=""))
+_EXACT_QUARTILES = (", quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50,"
+                    " quantile_cont({c}, 0.75) AS q75")
+QTY_PRICE_EXACT_QUARTILES_SQL = (
+    _DESCRIBE.format(c="qty", extra=_EXACT_QUARTILES.format(c="qty")) + " UNION ALL "
+    + _DESCRIBE.format(c="price", extra=_EXACT_QUARTILES.format(c="price")))
+ID_PAYLOAD_STATUS_SQL = "SELECT id, payload, status FROM source_rows"
+QUOTED_CSV_LINES_SQL = """
+SELECT id, concat_ws(',', coalesce(CAST(id AS VARCHAR), ''), coalesce(CAST(qty AS VARCHAR), ''),
+                     coalesce('"' || replace(payload, '"', '""') || '"', '')) AS line
+FROM source_rows
+"""
+ID_AND_UPDATE_TIME_SQL = "SELECT id, updated_at FROM source_rows"
+TEN_SMALLEST_IDS_SQL = "SELECT id, status, updated_at FROM source_rows ORDER BY id LIMIT 10"
+ALL_HISTORY_ROWS_SQL = "SELECT * FROM row_versions"
+HOT_KEY_VALUES_SQL = """
+SELECT 'keyed_rows' AS table_name, 'idxnr' AS column_name, CAST(idxnr AS BIGINT) AS value,
+       count(*) AS rows, count(*) / (SELECT count(*) FROM keyed_rows) AS share
+FROM keyed_rows GROUP BY idxnr HAVING count(*) / (SELECT count(*) FROM keyed_rows) >= 0.01
+UNION ALL
+SELECT 'source_rows', 'ref_id', ref_id, count(*), count(*) / (SELECT count(*) FROM source_rows)
+FROM source_rows GROUP BY ref_id HAVING count(*) / (SELECT count(*) FROM source_rows) >= 0.01
+"""

@@ -124,3 +124,56 @@ def range_partition_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Rows and share per range of a ten-way parallel read of idxnr over [0, 1,000,000)."""
     return bucket_profile(keyed(spark, tables), range_part("idxnr", 0, 1_000_000, 10), "part")
 
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views by name.
+KEYED_PARTITION = "PARTITION BY idxnr, countnr"
+LATEST_TIME_PER_KEY_SQL = """
+SELECT idxnr, countnr, max(rndsortts) AS max_rndsortts FROM keyed_rows GROUP BY idxnr, countnr
+"""
+ROWS_WITH_KEY_LATEST_SQL = f"""
+SELECT *, max(rndsortts) OVER ({KEYED_PARTITION}) AS max_date FROM keyed_rows
+"""
+ROWS_WITH_DENSE_RANK_SQL = f"""
+SELECT *, CAST(dense_rank() OVER ({KEYED_PARTITION} ORDER BY rndsortts NULLS FIRST) AS INTEGER)
+       AS rank
+FROM keyed_rows
+"""
+KEYS_AT_LATEST_TIME_SQL = """
+SELECT k.idxnr, k.countnr, m.maxrndsortts
+FROM keyed_rows k
+JOIN (SELECT idxnr, countnr, max(rndsortts) AS maxrndsortts FROM keyed_rows GROUP BY 1, 2) m
+  ON k.idxnr = m.idxnr AND k.countnr = m.countnr AND k.rndsortts = m.maxrndsortts
+"""
+ROWS_AT_LATEST_TIME_SQL = f"""
+SELECT * FROM ({ROWS_WITH_KEY_LATEST_SQL}) WHERE rndsortts = max_date
+"""
+ROWS_AT_EARLIEST_RANK_SQL = f"""
+SELECT * FROM ({ROWS_WITH_DENSE_RANK_SQL}) WHERE rank = 1
+"""
+EARLIEST_VERSIONS_WITHOUT_TEXT_SQL = f"""
+SELECT idxnr, countnr, rndsortts, rank FROM ({ROWS_AT_EARLIEST_RANK_SQL})
+"""
+KEYS_BELOW_LIMIT_SQL = "SELECT * FROM keyed_rows WHERE idxnr < 10000"
+COUNTS_IN_RANGE_SQL = "SELECT * FROM keyed_rows WHERE countnr >= 5000 AND countnr < 10000"
+RENAMED_COLUMNS_SQL = "SELECT rndsortts AS created, countnr, idxnr FROM keyed_rows"
+ROWS_WITH_POSITION_SQL = """
+SELECT row_number() OVER (ORDER BY idxnr NULLS FIRST, countnr NULLS FIRST, rndsortts NULLS FIRST)
+       AS pos, idxnr, countnr, rndsortts
+FROM keyed_rows
+"""
+ROWS_WITH_PARSED_TIME_SQL = r"""
+SELECT *, CASE WHEN regexp_full_match(timedesc, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+               THEN coalesce(try_strptime(timedesc, '%Y-%m-%d %H:%M:%S.%f'),
+                             try_strptime(timedesc, '%Y-%m-%d %H:%M:%S')) END AS sortts
+FROM keyed_rows
+"""
+ALL_KEYED_ROWS_SQL = "SELECT * FROM keyed_rows"
+KEYED_ROW_COUNT_SQL = "SELECT count(*) AS rows FROM keyed_rows"
+KEYS_AND_TEXT_SQL = "SELECT idxnr, countnr, timedesc FROM keyed_rows"
+ROWS_PER_KEY_RANGE_SQL = """
+SELECT part, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT CASE WHEN idxnr IS NULL OR idxnr < 100000 THEN 0
+                  WHEN idxnr >= 900000 THEN 9 ELSE idxnr // 100000 END AS part FROM keyed_rows)
+GROUP BY part
+"""

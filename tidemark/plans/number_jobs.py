@@ -104,3 +104,14 @@ def generated_sum_study(spark: SparkSession, tables: str,
     data = (generate.uniform_pairs(chosen.filter(F.col("kind") == "uniform"))
             .unionByName(generate.constant_pairs(chosen.filter(F.col("kind") == "constant"))))
     return sums.sum_report(data, PAIR_COLUMNS, ["request_id"])
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views by name.
+CONSTANT_PAIRS_SQL = """
+SELECT r.request_id, t.row_no, coalesce(r.value, 0.1) AS num1, coalesce(r.value, 0.1) AS num2
+FROM gen_requests r, range(r.n) t(row_no) WHERE r.kind = 'constant'
+"""
+LABELLED_ROWS_SQL = """
+SELECT r.request_id, t.idx AS "index", coalesce(r.prefix, 'Zahl ') || CAST(t.idx AS VARCHAR) AS name
+FROM gen_requests r, range(r.n) t(idx) WHERE r.kind = 'labelled'
+"""
