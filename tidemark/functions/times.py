@@ -47,3 +47,12 @@ def hour_slot(c) -> Column:
 def add_micros(c, micros) -> Column:
     """A zoneless time moved forward by a number of microseconds."""
     return F.timestamp_add("MICROSECOND", col_of(micros), col_of(c))
+
+
+def ntz_lit(value) -> Column:
+    """A zoneless time literal for a Python datetime, the same in any session time zone.
+
+    ``F.lit(datetime)`` would make a zoned timestamp from the Python process's
+    zone; going through text keeps the wall-clock value.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -139,8 +139,13 @@ def _merge_exact(bands: pd.DataFrame) -> float | None:
     return round_exact(parts)
 
 
-def _plain_sum(values) -> float | None:
-    kept = [float(v) for v in values if v is not None and not pd.isna(v)]
+def _plain_sum(values, counts) -> float | None:
+    """Adds band partial sums in double; bands without values are skipped.
+
+    A band's partial sum is NULL only when it has no values, so a NaN there is
+    a real NaN and is kept.
+    """
+    kept = [float(v) for v, n in zip(values, counts) if n]
     total = 0.0
     for v in kept:
         total += v
@@ -161,28 +166,42 @@ def _merge_decimal(bands: pd.DataFrame) -> float | None:
     return float(total)
 
 
+def _carried(name: str, value: float | None) -> dict:
+    """A double and its NaN flag: Arrow would turn a NaN from pandas into NULL."""
+    is_nan = value is not None and math.isnan(value)
+    return {name: None if is_nan else value, f"{name}_nan": is_nan}
+
+
 def _merge_group(group: Sequence[str], with_methods: bool):
     def merge(bands: pd.DataFrame) -> pd.DataFrame:
         first = {g: bands[g].iloc[0] for g in group}
         exact = _merge_exact(bands)
         if not with_methods:
-            return pd.DataFrame([{**first, "total": exact}])
-        plain = _special(int(bands["n"].sum()), 0, 0, 0)
-        rows = []
+            return pd.DataFrame([{**first, **_carried("total", exact)}])
+        has_values = int(bands["n"].sum()) > 0
         totals = {
-            "double": _plain_sum(bands["double_total"]) if plain is False else None,
-            "float": _plain_sum(bands["float_total"]) if plain is False else None,
+            "double": _plain_sum(bands["double_total"], bands["n"]) if has_values else None,
+            "float": _plain_sum(bands["float_total"], bands["n"]) if has_values else None,
             "exact": exact,
-            "decimal": _merge_decimal(bands) if plain is False else None,
+            "decimal": _merge_decimal(bands) if has_values else None,
         }
+        rows = []
         for method in METHODS:
             total = totals[method]
             error = None if total is None or exact is None else total - exact
-            rows.append({**first, "method": method, "total": total, "error": error})
+            rows.append({**first, "method": method, **_carried("total", total),
+                         **_carried("error", error)})
         return pd.DataFrame(rows)
     return merge
 
 
+def _restore_nan(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    for name in names:
+        df = df.withColumn(name, F.when(F.col(f"{name}_nan"), F.lit(float("nan")))
+                           .otherwise(F.col(name))).drop(f"{name}_nan")
+    return df
+
+
 def _group_schema(df: DataFrame, group: Sequence[str]) -> str:
     return ", ".join(f"`{g}` {df.schema[g].dataType.simpleString()}" for g in group)
 
@@ -197,8 +216,9 @@ def sum_exact(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -
     group = [*keys, "column"]
     long = _long_values(df, columns, keys)
     bands = _band_totals(long, group)
-    schema = f"{_group_schema(long, group)}, total double"
-    merged = bands.groupBy(*group).applyInPandas(_merge_group(group, False), schema)
+    schema = f"{_group_schema(long, group)}, total double, total_nan boolean"
+    merged = _restore_nan(
+        bands.groupBy(*group).applyInPandas(_merge_group(group, False), schema), ["total"])
     return (merged.groupBy(*keys).pivot("column", list(columns)).agg(F.first("total"))
             .select(*keys, *[F.col(c).alias(c) for c in columns]))
 
@@ -212,5 +232,7 @@ def sum_report(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
     group = [*keys, "column"]
     long = _long_values(df, columns, keys)
     bands = _band_totals(long, group)
-    schema = f"{_group_schema(long, group)}, method string, total double, error double"
-    return bands.groupBy(*group).applyInPandas(_merge_group(group, True), schema)
+    schema = (f"{_group_schema(long, group)}, method string, total double, total_nan boolean, "
+              "error double, error_nan boolean")
+    merged = bands.groupBy(*group).applyInPandas(_merge_group(group, True), schema)
+    return _restore_nan(merged, ["total", "error"])

@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import hour_slot
+from tidemark.functions.times import hour_slot, ntz_lit
 from tidemark.operators.dedup import with_group_max
 
 INITIAL = "initial"
@@ -26,7 +26,7 @@ DELTA = "delta"
 
 
 def _ts_lit(value: datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_lit(value)
 
 
 def initial_rows(source: DataFrame, ts: str, cutoff: datetime) -> DataFrame:
@@ -161,8 +161,10 @@ def delta_load(spark: SparkSession, source: DataFrame, target: str, ts: str, now
     rows.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     if staged.limit(1).count() == 0:
+        schema = staged.schema
         _remove_own(spark, staging)
-        return staged.withColumn("load", F.lit(DELTA)).withColumn("batch", F.lit(batch))
+        return (spark.createDataFrame([], schema).withColumn("load", F.lit(DELTA))
+                .withColumn("batch", F.lit(int(batch))))
     final_dir = f"{target.rstrip('/')}/load={DELTA}/batch={batch}"
     fs, src, jvm = _hadoop_fs(spark, staging)
     dst = jvm.org.apache.hadoop.fs.Path(final_dir)

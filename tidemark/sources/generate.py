@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.draws import draw_int_between, draw_long
 from tidemark.functions.text import csv_quote
-from tidemark.functions.times import add_micros, format_time_text, parse_time_text
+from tidemark.functions.times import add_micros, format_time_text, ntz_lit, parse_time_text
 from tidemark.operators.transforms import jitter_micros
 
 CHUNK_ROWS = 1 << 20
@@ -80,7 +80,7 @@ def keyed_rows(requests: DataFrame) -> DataFrame:
     and rndsortts (sortts moved forward by a seeded amount below 10 hours).
     Creation times rise strictly with row_no from the request's start time.
     """
-    start = F.coalesce(F.col("start_time"), F.lit(DEFAULT_START).cast("timestamp_ntz"))
+    start = F.coalesce(F.col("start_time"), ntz_lit(DEFAULT_START))
     rows = expand_rows(requests.select("request_id", "n", _seed_of(F.col("seed")).alias("_seed"),
                                        start.alias("_start")))
     seed, row = F.col("_seed"), F.col("row_no")
