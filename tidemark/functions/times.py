@@ -14,18 +14,19 @@ def parse_time_text(c) -> Column:
     """'YYYY-MM-DD HH:MM:SS' with an optional 1-6 digit fraction as timestamp_ntz.
 
     Any other form, padding or an impossible date or time gives NULL; no session
-    time zone is involved.
+    time zone is involved. Once the pattern has matched, every field sits at a
+    fixed position, so the parts are plain substrings.
     """
     text = col_of(c)
 
-    def part(i):
-        return F.regexp_extract(text, TIME_TEXT, i)
+    def part(pos, length):
+        return F.substring(text, pos, length).cast("int")
 
-    seconds = F.concat(part(6), F.lit("."), F.rpad(part(8), 6, "0")).cast("decimal(8,6)")
-    made = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds)
-    return F.when(text.rlike(TIME_TEXT) & (part(6).cast("int") < 60), made)
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."),
+                       F.rpad(F.substring(text, 21, 6), 6, "0")).cast("decimal(8,6)")
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                    seconds)
+    return F.when(text.rlike(TIME_TEXT) & (part(18, 2) < 60), made)
 
 
 def format_time_text(c) -> Column:

@@ -18,7 +18,8 @@ from tidemark.functions.text import csv_quote
 from tidemark.functions.times import add_micros, format_time_text, ntz_lit, parse_time_text
 from tidemark.operators.transforms import jitter_micros
 
-CHUNK_ROWS = 1 << 20
+CHUNK_ROWS = 1 << 18
+MAX_TASKS = 20_000
 DEFAULT_SEED = 42
 DEFAULT_VALUE = 0.1
 DEFAULT_PREFIX = "Zahl "
@@ -28,13 +29,19 @@ TICK_MICROS = 100
 
 
 def expand_rows(requests: DataFrame, n: str = "n", row: str = "row_no",
-                chunk: int = CHUNK_ROWS) -> DataFrame:
-    """Every request row repeated ``n`` times with ``row`` = 0 .. n-1 (none for n <= 0)."""
+                chunk: int = CHUNK_ROWS, max_tasks: int = MAX_TASKS) -> DataFrame:
+    """Every request row repeated ``n`` times with ``row`` = 0 .. n-1 (none for n <= 0).
+
+    The chunk rows are dealt round-robin over an explicit number of partitions
+    (one per chunk, at most ``max_tasks``), which adaptive execution keeps as
+    is; otherwise it would merge the tiny chunk rows into a single task.
+    """
     wanted = requests.filter(F.col(n) > 0)
     chunks = wanted.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
                                        F.floor((F.col(n) - 1) / F.lit(chunk)).cast("long"))))
-    spread = chunks.repartition("_chunk", *[c for c in requests.columns if c != n][:1])
+    tasks = max(1, min(max_tasks, chunks.count()))
+    spread = chunks.repartition(tasks)
     first = F.col("_chunk") * F.lit(chunk)
     last = F.least(first + F.lit(chunk), F.col(n)) - 1
     return spread.withColumn(row, F.explode(F.sequence(first, last))).drop("_chunk")
