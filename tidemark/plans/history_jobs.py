@@ -91,7 +91,7 @@ def initial_load_history(spark: SparkSession, tables: str, n: int = 4) -> DataFr
     """The initial load in ``n`` balanced batches into a fresh history, read back."""
     rows = source(spark, tables)
     target = fresh_path(spark, "history")
-    loads.initial_load(rows, target, TS, CUTOFF, n)
+    loads.initial_load(rows, target, TS, CUTOFF, n, one_pass=True)
     return parquet_scan(spark, target).select(*rows.columns)
 
 
@@ -99,7 +99,7 @@ def initial_then_delta(spark: SparkSession, tables: str, n: int = 4) -> DataFram
     """Initial load to the cutoff, a delta to now, a rerun of the delta: the history."""
     rows = source(spark, tables)
     target = fresh_path(spark, "history")
-    loads.initial_load(rows, target, TS, CUTOFF, n, columns=LOAD_COLUMNS)
+    loads.initial_load(rows, target, TS, CUTOFF, n, columns=LOAD_COLUMNS, one_pass=True)
     for _ in range(2):
         loads.delta_load(spark, rows, target, TS, NOW, columns=LOAD_COLUMNS)
     return parquet_scan(spark, target).select("id", TS, "load")

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import hour_slot, ntz_lit
 from tidemark.operators.dedup import with_group_max
+from tidemark.session import stable
 
 INITIAL = "initial"
+BROADCAST_SLOTS = 2_000_000  # hour slots; about 230 years of hours
 DELTA = "delta"
 
 
@@ -34,12 +36,13 @@ def initial_rows(source: DataFrame, ts: str, cutoff: datetime) -> DataFrame:
     return source.filter(F.col(ts) <= _ts_lit(cutoff))
 
 
-def balanced_ranges(source: DataFrame, ts: str, cutoff: datetime, n: int = 4) -> DataFrame:
-    """Time ranges (batch, lo, hi, rows) of the initial load with similar row counts.
+def slot_batches(source: DataFrame, ts: str, cutoff: datetime, n: int = 4) -> DataFrame:
+    """(slot, rows, batch): the initial load's clock-hour slots and their batch.
 
     Rows are counted per clock hour (a partial aggregate); over that small
-    histogram a slot's batch is floor(rows before it * n / all rows). A slot is
-    never split, so one heavy instant makes one heavy batch.
+    histogram a slot's batch is floor(rows before it * n / all rows). The
+    histogram has one row per non-empty hour, so its size is bounded by the
+    time span, not by the row count.
     """
     slots = (initial_rows(source, ts, cutoff).groupBy(hour_slot(F.col(ts)).alias("slot"))
              .agg(F.count(F.lit(1)).alias("rows")))
@@ -48,9 +51,16 @@ def balanced_ranges(source: DataFrame, ts: str, cutoff: datetime, n: int = 4) ->
         "slot", "rows",
         F.coalesce(F.sum("rows").over(ordered), F.lit(0)).alias("before"),
         F.sum("rows").over(Window.partitionBy()).alias("total"))
-    batched = placed.withColumn(
-        "batch", F.expr(f"cast((before * {int(n)}) div total as int)"))
-    return (batched.groupBy("batch")
+    return placed.select("slot", "rows",
+                         F.expr(f"cast((before * {int(n)}) div total as int)").alias("batch"))
+
+
+def balanced_ranges(source: DataFrame, ts: str, cutoff: datetime, n: int = 4) -> DataFrame:
+    """Time ranges (batch, lo, hi, rows) of the initial load with similar row counts.
+
+    A slot is never split, so one heavy instant makes one heavy batch.
+    """
+    return (slot_batches(source, ts, cutoff, n).groupBy("batch")
             .agg(F.min("slot").alias("lo"),
                  F.timestamp_add("HOUR", F.lit(1), F.max("slot")).alias("hi"),
                  F.sum("rows").cast("long").alias("rows"))
@@ -85,19 +95,35 @@ def range_batch_load(source: DataFrame, target: str, ts: str, cutoff: datetime,
 
 
 def initial_load(source: DataFrame, target: str, ts: str, cutoff: datetime, n: int = 4,
-                 columns: Sequence[str] | None = None) -> list[int]:
+                 columns: Sequence[str] | None = None, one_pass: bool = False,
+                 broadcast_slots: int = BROADCAST_SLOTS) -> list[int]:
     """Loads everything up to the cutoff in ``n`` balanced batches, one partition each.
 
-    ``source`` may be a parallel database read (hash buckets of a partition
-    column); each batch's time range is pushed into every bucket's query.
-    Returns the batches written. Rerunning any batch adds no rows.
+    By default each batch is its own read and write: against a database (for
+    example hash buckets of a partition column from ``jdbc_hash_scan``) every
+    batch's time range is pushed into every bucket's query, and a failed batch
+    is rerun alone. With ``one_pass`` (for file sources) the source is read
+    once: each row finds its batch through its hour slot, and all batch
+    partitions are written by one job. Returns the batches written; rerunning
+    any batch adds no rows.
     """
-    written = []
-    for bounds in balanced_ranges(source, ts, cutoff, n).orderBy("batch").collect():
-        rows = batch_rows(source, ts, cutoff, bounds["lo"], bounds["hi"])
-        write_batch(rows.select(*(columns or source.columns)), target, INITIAL, bounds["batch"])
-        written.append(bounds["batch"])
-    return written
+    columns = list(columns or source.columns)
+    if not one_pass:
+        written = []
+        for bounds in balanced_ranges(source, ts, cutoff, n).orderBy("batch").collect():
+            rows = batch_rows(source, ts, cutoff, bounds["lo"], bounds["hi"])
+            write_batch(rows.select(*columns), target, INITIAL, bounds["batch"])
+            written.append(bounds["batch"])
+        return written
+    slots = stable(slot_batches(source, ts, cutoff, n).select("slot", "batch"))
+    if slots.count() <= broadcast_slots:
+        slots = F.broadcast(slots)
+    rows = initial_rows(source, ts, cutoff).withColumn("slot", hour_slot(F.col(ts)))
+    assigned = rows.join(slots, "slot").select(*columns, "batch")
+    (assigned.withColumn("load", F.lit(INITIAL))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load", "batch").parquet(target))
+    return sorted(r["batch"] for r in slots.select("batch").distinct().collect())
 
 
 def high_water_mark(history: DataFrame, ts: str = "updated_at") -> DataFrame:
