@@ -11,7 +11,7 @@ def t(h):
     return None if h is None else datetime(2020, 6, 28, h)
 
 
-# row, idxnr, countnr, hour of rndsortts
+# Made-up rows for the test: row, idxnr, countnr, hour of rndsortts
 ROWS = [(1, 1, 1, 1), (2, 1, 1, 2), (3, 1, 1, 3), (4, 2, 2, 1), (5, 2, 2, 1), (6, 2, 2, 2),
         (7, 2, 2, 2), (8, 3, 3, None), (9, 3, 3, 1), (10, 4, 4, None), (11, None, 5, 1),
         (12, None, 5, 2), (13, 6, 6, 1)]

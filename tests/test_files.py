@@ -44,7 +44,7 @@ def test_text_sink_refuses_to_overwrite(spark, scratch):
 
 def test_text_scan_split_keeps_rows(spark, scratch):
     path = f"{scratch}/lines.txt"
-    with open(path, "w", encoding="utf-8") as f:
+    with open(path, "w", encoding="utf-8") as f:  # made-up lines, some ending in CR LF
         for i in range(20000):
             f.write(f"{i},Zeile ä\r\n" if i % 2 else f"{i}\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
@@ -74,6 +74,7 @@ def test_compact_snapshot_and_counted_writes(spark, scratch):
 
 def test_typed_scan_is_strict(spark, scratch):
     path = f"{scratch}/typed.csv"
+    # made-up malformed CSV for the test
     with open(path, "w", encoding="utf-8") as f:
         f.write('1,2,"t"\n 7 ,8,x\n١٢٣,5,y\n9999999999,1,z\n"8",-3\n+4,5,a,b\n\n')
     rows = src.csv_typed_scan(spark, path, "idxnr int, countnr int, timedesc string").collect()
@@ -82,6 +83,7 @@ def test_typed_scan_is_strict(spark, scratch):
 
 
 def test_record_parsing_and_quarantine(spark):
+    # made-up good and malformed lines for the test
     lines = ['1,2,"2020-06-28 15:52:22"', "idxnr,countnr,timedesc", "907229,", "", "\r",
              '5,6,"x",extra', '7,8,"' + "y" * 201 + '"', '-3,+4,"a""b"\r', "1,234,5,6"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id long, value string")

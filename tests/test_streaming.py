@@ -6,6 +6,7 @@ from tidemark.streaming import lines as st
 
 
 def stage(folder, sizes):
+    """Writes made-up lines for the test into files of the given sizes."""
     os.makedirs(folder)
     n = 0
     for i, size in enumerate(sizes):

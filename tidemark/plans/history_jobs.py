@@ -241,6 +241,25 @@ def hot_key_report_job(spark: SparkSession, tables: str, min_share: float = 0.01
                            ("source_rows", source(spark, tables), "ref_id")], min_share)
 
 
+def history_batch_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per load batch of the history: rows, distinct ids, rows that reruns wrote twice, time spans.
+
+    An audit of loads: a batch with repeated rows was rerun without replacing
+    its output, and its update-time span shows which source range it covered.
+    Both aggregates are partial; the duplicate count groups on whole rows.
+    """
+    hist = history(spark, tables)
+    per_batch = hist.groupBy("batch_no").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("ids"),
+        F.min(TS).alias("first_update"), F.max(TS).alias("last_update"),
+        F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"))
+    repeated = (hist.groupBy(*hist.columns).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).groupBy("batch_no")
+                .agg(F.sum(F.col("_n") - 1).alias("repeated_rows")))
+    return (per_batch.join(repeated, "batch_no", "left")
+            .withColumn("repeated_rows", F.coalesce(F.col("repeated_rows"), F.lit(0)).cast("long")))
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views by name.
 CUTOFF_SQL = "TIMESTAMP '2024-01-15 00:00:00'"
 NOW_SQL = "TIMESTAMP '2024-01-16 00:00:00'"
@@ -347,3 +366,15 @@ UNION ALL
 SELECT 'source_rows', 'ref_id', ref_id, count(*), count(*) / (SELECT count(*) FROM source_rows)
 FROM source_rows GROUP BY ref_id HAVING count(*) / (SELECT count(*) FROM source_rows) >= 0.01
 """
+HISTORY_BATCH_PROFILE_SQL = """
+SELECT b.batch_no, b.rows, b.ids, b.first_update, b.last_update, b.first_loaded, b.last_loaded,
+       CAST(coalesce(d.repeated_rows, 0) AS BIGINT) AS repeated_rows
+FROM (SELECT batch_no, count(*) AS rows, count(DISTINCT id) AS ids,
+             min(updated_at) AS first_update, max(updated_at) AS last_update,
+             min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+      FROM row_versions GROUP BY batch_no) b
+LEFT JOIN (SELECT batch_no, sum(n - 1) AS repeated_rows
+           FROM (SELECT id, payload, ref_id, updated_at, batch_no, loaded_at, count(*) AS n
+                 FROM row_versions GROUP BY ALL)
+           WHERE n > 1 GROUP BY batch_no) d ON b.batch_no = d.batch_no
+"""
