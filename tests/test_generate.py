@@ -67,6 +67,10 @@ def test_keyed_rows(spark, requests):
         assert timedelta(0) <= r.rndsortts - r.sortts < timedelta(hours=10)
 
 
-def test_sequence_table(spark):
-    assert [tuple(r) for r in generate.sequence_table(spark, 3).collect()] == [
+def test_direct_generators(spark):
+    assert [tuple(r) for r in generate.generate_labelled_rows(spark, 3).collect()] == [
         (0, "Zahl 0"), (1, "Zahl 1"), (2, "Zahl 2")]
+    assert generate.generate_constant_pairs(spark, 4).collect()[3].num2 == 0.1
+    assert generate.generate_uniform_pairs(spark, 100, seed=1).count() == 100
+    keyed = generate.generate_keyed_rows(spark, 50, seed=3)
+    assert keyed.count() == 50 and keyed.columns[0] == "row_no"

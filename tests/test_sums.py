@@ -64,7 +64,7 @@ def test_decimal_is_null_when_values_do_not_fit(spark):
 
 def test_report_errors_are_against_exact(spark):
     df = spark.range(1000).selectExpr("'s' AS g", "0.1D AS a", "CAST(id AS DOUBLE) / 7 AS b")
-    rows = sums.sum_report(df, ["a", "b"], ["g"]).collect()
+    rows = sums.sum_error_report(df, ["a", "b"], ["g"]).collect()
     assert len(rows) == 8
     exact = {r.column: r.total for r in rows if r.method == "exact"}
     for r in rows:

@@ -34,6 +34,19 @@ def save_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int,
     return df.sparkSession.table(table)
 
 
+def bucketed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], buckets: int,
+                  left_path: str, right_path: str, tag: str, how: str = "inner") -> DataFrame:
+    """Stores both sides bucketed by ``keys`` in ``buckets`` buckets, then joins the stored tables.
+
+    The stored tables are named ``<tag>_left`` and ``<tag>_right`` in the
+    session catalog; later joins of them (on the same keys) reuse the layout
+    and need no exchange.
+    """
+    stored_left = save_bucketed(left, f"{tag}_left", keys, buckets, left_path)
+    stored_right = save_bucketed(right, f"{tag}_right", keys, buckets, right_path)
+    return stored_left.join(stored_right, list(keys), how)
+
+
 def nest_children(parent: DataFrame, child: DataFrame, keys: Sequence[str],
                   fields: Sequence[str], name: str = "children") -> DataFrame:
     """One row per parent row with its child rows as a sorted array of structs.

@@ -223,7 +223,7 @@ def sum_exact(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -
             .select(*keys, *[F.col(c).alias(c) for c in columns]))
 
 
-def sum_report(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def sum_error_report(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Per key, column and method (double, float, exact, decimal): total and error.
 
     error = total - exact total. The input is read once: all four sums are

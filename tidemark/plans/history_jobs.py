@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import dedup
-from tidemark.operators.joins import equi_join, nest_children, save_bucketed
+from tidemark.operators.joins import bucketed_join, equi_join, nest_children
 from tidemark.operators.profile import bucket_profile, hash_bucket, hot_key_report
 from tidemark.operators.stats import describe_columns, summarize_columns
 from tidemark.operators.transforms import drop_columns, first_rows, with_jittered_timestamp
@@ -152,17 +152,15 @@ def bucketed_version_join(spark: SparkSession, tables: str, buckets: int = 8) ->
     Both tables are stored once with the same bucket count; the join of the
     stored tables then has no exchange.
     """
-    tag = uuid.uuid4().hex[:12]
-    v = save_bucketed(history(spark, tables).select("id", "updated_at", "ref_id"),
-                      f"versions_{tag}", ["id"], buckets, fresh_path(spark, "versions_bucketed"))
-    s = save_bucketed(source(spark, tables).select("id", "updated_at", "ref_id"),
-                      f"sources_{tag}", ["id"], buckets, fresh_path(spark, "sources_bucketed"))
-    joined = v.alias("v").join(s.alias("s"), F.col("v.id") == F.col("s.id"))
-    return joined.select(F.col("v.id").alias("id"),
-                         F.col("v.updated_at").alias("version_updated_at"),
-                         F.col("s.updated_at").alias("source_updated_at"),
-                         F.col("v.ref_id").alias("version_ref_id"),
-                         F.col("s.ref_id").alias("source_ref_id"))
+    versions = history(spark, tables).select(
+        "id", F.col("updated_at").alias("version_updated_at"), F.col("ref_id").alias("version_ref_id"))
+    sources = source(spark, tables).select(
+        "id", F.col("updated_at").alias("source_updated_at"), F.col("ref_id").alias("source_ref_id"))
+    joined = bucketed_join(versions, sources, ["id"], buckets,
+                           fresh_path(spark, "versions_bucketed"),
+                           fresh_path(spark, "sources_bucketed"), f"versions_{uuid.uuid4().hex[:12]}")
+    return joined.select("id", "version_updated_at", "source_updated_at", "version_ref_id",
+                         "source_ref_id")
 
 
 def nest_versions(spark: SparkSession, tables: str) -> DataFrame:

@@ -56,15 +56,21 @@ def dedup_earliest_rank(spark: SparkSession, tables: str) -> DataFrame:
     return dedup.dedup_earliest_rank(keyed(spark, tables), KEYS, TS)
 
 
-def earliest_versions(spark: SparkSession, tables: str, files: int = 10) -> DataFrame:
-    """The dedup job: read, drop the time text, keep the earliest versions, write compactly.
+def dedup_parquet(spark: SparkSession, src: str, dst: str, keys=KEYS, ts: str = TS,
+                  drop=("timedesc",), files: int = 10) -> DataFrame:
+    """The whole dedup job: read Parquet, drop columns, keep the earliest versions, write compactly.
 
     Written as at most ``files`` Parquet files; returns the written rows.
     """
-    rows = drop_columns(keyed(spark, tables), ["timedesc"])
-    out = fresh_path(spark, "earliest_versions")
-    compact_sink(dedup.dedup_earliest_rank(rows, KEYS, TS), out, files=files)
-    return parquet_scan(spark, out)
+    rows = drop_columns(parquet_scan(spark, src), list(drop))
+    compact_sink(dedup.dedup_earliest_rank(rows, list(keys), ts), dst, files=files)
+    return parquet_scan(spark, dst)
+
+
+def earliest_versions(spark: SparkSession, tables: str, files: int = 10) -> DataFrame:
+    """The dedup job on the keyed table, without its time text."""
+    return dedup_parquet(spark, f"{tables.rstrip('/')}/keyed_rows.parquet",
+                         fresh_path(spark, "earliest_versions"), files=files)
 
 
 def filter_below_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -126,6 +126,24 @@ def initial_load(source: DataFrame, target: str, ts: str, cutoff: datetime, n: i
     return sorted(r["batch"] for r in slots.select("batch").distinct().collect())
 
 
+def hash_batch_load(spark: SparkSession, conn: dict, table: str, target: str, ts: str,
+                    cutoff: datetime, batch_sql: str, batch: int, bucket_column: str,
+                    buckets: int = 8, hash_sql: str | None = None,
+                    columns: Sequence[str] | None = None) -> None:
+    """Loads one batch chosen by a second hash, straight from a database.
+
+    ``batch_sql`` is the database condition of this batch (for example
+    ``MOD(MOD(id, 4) + 4, 4) = 0``). It is ANDed into every bucket query, and
+    the cutoff is pushed as well, so each task reads only its own bucket's
+    rows of the batch. Even batches, at the price of a full scan per task.
+    The batch replaces its own target partition.
+    """
+    from tidemark.sources.jdbc import jdbc_hash_scan
+    rows = jdbc_hash_scan(spark, conn, table, bucket_column, buckets, hash_sql, extra=batch_sql)
+    rows = initial_rows(rows, ts, cutoff)
+    write_batch(rows.select(*(columns or rows.columns)), target, INITIAL, batch)
+
+
 def high_water_mark(history: DataFrame, ts: str = "updated_at") -> DataFrame:
     """One row: ``mark``, the latest time already loaded (NULL when empty)."""
     return history.agg(F.max(ts).alias("mark"))

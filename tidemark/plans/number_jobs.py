@@ -51,7 +51,7 @@ def sum_decimal(spark: SparkSession, tables: str) -> DataFrame:
 
 def float_sum_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each sum method's total and error against the exact sum, per series and column."""
-    return sums.sum_report(pairs(spark, tables), PAIR_COLUMNS, ["series"])
+    return sums.sum_error_report(pairs(spark, tables), PAIR_COLUMNS, ["series"])
 
 
 def apply_schema_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,7 +103,7 @@ def generated_sum_study(spark: SparkSession, tables: str,
     chosen = table(spark, tables, "gen_requests").filter(F.col("request_id").isin(list(study)))
     data = (generate.uniform_pairs(chosen.filter(F.col("kind") == "uniform"))
             .unionByName(generate.constant_pairs(chosen.filter(F.col("kind") == "constant"))))
-    return sums.sum_report(data, PAIR_COLUMNS, ["request_id"])
+    return sums.sum_error_report(data, PAIR_COLUMNS, ["request_id"])
 
 
 # Reference SQL (DuckDB dialect) over the input tables registered as views by name.

@@ -106,7 +106,35 @@ def keyed_rows(requests: DataFrame) -> DataFrame:
     return out.drop("_seed")
 
 
-def sequence_table(spark: SparkSession, n: int, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+REQUEST_SCHEMA = ("request_id bigint, kind string, n bigint, seed bigint, value double, "
+                  "prefix string, start_time timestamp_ntz")
+
+
+def one_request(spark: SparkSession, kind: str, n: int, seed: int | None = None,
+                value: float | None = None, prefix: str | None = None,
+                start_time: datetime | None = None) -> DataFrame:
+    """A one-row request table, for generating a single data set directly."""
+    return spark.createDataFrame([(0, kind, n, seed, value, prefix, start_time)], REQUEST_SCHEMA)
+
+
+def generate_keyed_rows(spark: SparkSession, n: int = 10_000_000, seed: int = DEFAULT_SEED,
+                        start_time: datetime = DEFAULT_START) -> DataFrame:
+    """``n`` keyed test rows (see ``keyed_rows``) for one seed."""
+    return keyed_rows(one_request(spark, "keyed", n, seed, start_time=start_time)).drop("request_id")
+
+
+def generate_uniform_pairs(spark: SparkSession, n: int = 500_000, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``n`` pairs of doubles on a grid of one millionth in [0, 1]."""
+    return uniform_pairs(one_request(spark, "uniform", n, seed)).drop("request_id")
+
+
+def generate_constant_pairs(spark: SparkSession, n: int = 500_000,
+                            value: float = DEFAULT_VALUE) -> DataFrame:
+    """``n`` copies of ``(value, value)``."""
+    return constant_pairs(one_request(spark, "constant", n, value=value)).drop("request_id")
+
+
+def generate_labelled_rows(spark: SparkSession, n: int, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """(index, name) for 0 .. n-1, generated over ``spark.range``."""
     return spark.range(n).select(F.col("id").alias("index"),
                                  F.concat(F.lit(prefix), F.col("id").cast("string")).alias("name"))
