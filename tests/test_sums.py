@@ -4,6 +4,8 @@ import math
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tidemark.operators import sums
 
@@ -70,3 +72,17 @@ def test_report_errors_are_against_exact(spark):
     for r in rows:
         assert r.error == pytest.approx(r.total - exact[r.column], abs=1e-12)
         assert r.total == pytest.approx(exact[r.column], rel=1e-6)
+
+
+FINITE = st.floats(allow_nan=False, allow_infinity=False)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(FINITE, min_size=1, max_size=60), parts=st.integers(min_value=1, max_value=6))
+def test_exact_sum_is_fsum_on_any_partitioning(spark, values, parts):
+    try:
+        want = math.fsum(values)
+    except OverflowError:
+        return  # the exact sum leaves the double range; covered above
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(parts)
+    assert one(sums.sum_exact(df, ["x"])) == want
