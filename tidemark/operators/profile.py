@@ -64,3 +64,15 @@ def hot_key_report(tables: Sequence[tuple[str, DataFrame, str]], min_share: floa
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def versions_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many keys have 1, 2, 3, ... rows: (versions, keys, rows), NULL a key value.
+
+    Sizes a dedup before running it: rows in keys with more than one version
+    are what the dedup removes or ranks. Two partial aggregates; the second
+    runs over one row per key.
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("versions"))
+    return (per_key.groupBy("versions")
+            .agg(F.count(F.lit(1)).alias("keys"), F.sum("versions").cast("long").alias("rows")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import dedup
-from tidemark.operators.profile import bucket_profile, range_part
+from tidemark.operators.profile import bucket_profile, range_part, versions_per_key
 from tidemark.operators.transforms import (drop_columns, filter_below, filter_range,
                                            select_columns, sort_rows, with_parsed_timestamp)
 from tidemark.plans.tables import table
@@ -132,6 +132,11 @@ def range_partition_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 
+def versions_per_key_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """How many key pairs of the keyed table have 1, 2, 3, ... rows, and how many rows that is."""
+    return versions_per_key(keyed(spark, tables), KEYS)
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views by name.
 KEYED_PARTITION = "PARTITION BY idxnr, countnr"
 LATEST_TIME_PER_KEY_SQL = """
@@ -183,3 +188,8 @@ FROM (SELECT CASE WHEN idxnr IS NULL OR idxnr < 100000 THEN 0
                   WHEN idxnr >= 900000 THEN 9 ELSE idxnr // 100000 END AS part FROM keyed_rows)
 GROUP BY part
 """
+VERSIONS_PER_KEY_SQL = """
+SELECT versions, count(*) AS keys, CAST(sum(versions) AS BIGINT) AS rows
+FROM (SELECT idxnr, countnr, count(*) AS versions FROM keyed_rows GROUP BY idxnr, countnr)
+GROUP BY versions
+"""
