@@ -7,10 +7,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings the jobs rely on. Shuffle partitions start high and adaptive
+# execution merges them towards the advisory size, so partitions stay a few
+# hundred MB at any scale; skewed join partitions are split.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
@@ -20,7 +25,12 @@ DEFAULT_CONF = {
 def build_session(master: str = "local[*]", app: str = "tidemark",
                   shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs rely on (AQE, skew join, Snappy)."""
+    """A session with the settings the jobs rely on (AQE, skew join, Snappy).
+
+    On a cluster set ``shuffle_partitions`` to about the largest shuffle's size
+    divided by 256 MB (for 100 TB of input, tens of thousands) and
+    ``checkpoint_dir`` to shared storage.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
