@@ -15,15 +15,13 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import hour_slot, ntz_lit
 from tidemark.operators.dedup import with_group_max
-from tidemark.session import stable
 
 INITIAL = "initial"
-BROADCAST_SLOTS = 2_000_000  # hour slots; about 230 years of hours
 DELTA = "delta"
 
 
@@ -94,36 +92,41 @@ def range_batch_load(source: DataFrame, target: str, ts: str, cutoff: datetime,
     return True
 
 
+def batch_of(ts: str, bounds) -> Column:
+    """The batch number of a time, from the (batch, lo, hi) bounds of ``balanced_ranges``."""
+    c = F.col(ts)
+    expr = None
+    for b in bounds:
+        cond = (c >= _ts_lit(b["lo"])) & (c < _ts_lit(b["hi"]))
+        expr = F.when(cond, F.lit(b["batch"])) if expr is None else expr.when(cond, F.lit(b["batch"]))
+    return (expr if expr is not None else F.lit(None)).cast("int")
+
+
 def initial_load(source: DataFrame, target: str, ts: str, cutoff: datetime, n: int = 4,
-                 columns: Sequence[str] | None = None, one_pass: bool = False,
-                 broadcast_slots: int = BROADCAST_SLOTS) -> list[int]:
+                 columns: Sequence[str] | None = None, one_pass: bool = False) -> list[int]:
     """Loads everything up to the cutoff in ``n`` balanced batches, one partition each.
 
     By default each batch is its own read and write: against a database (for
     example hash buckets of a partition column from ``jdbc_hash_scan``) every
     batch's time range is pushed into every bucket's query, and a failed batch
     is rerun alone. With ``one_pass`` (for file sources) the source is read
-    once: each row finds its batch through its hour slot, and all batch
-    partitions are written by one job. Returns the batches written; rerunning
-    any batch adds no rows.
+    once more after the histogram: each row gets its batch from the batch
+    bounds, and one job writes all batch partitions. Returns the batches
+    written; rerunning any batch adds no rows.
     """
     columns = list(columns or source.columns)
+    bounds = balanced_ranges(source, ts, cutoff, n).orderBy("batch").collect()
     if not one_pass:
-        written = []
-        for bounds in balanced_ranges(source, ts, cutoff, n).orderBy("batch").collect():
-            rows = batch_rows(source, ts, cutoff, bounds["lo"], bounds["hi"])
-            write_batch(rows.select(*columns), target, INITIAL, bounds["batch"])
-            written.append(bounds["batch"])
-        return written
-    slots = stable(slot_batches(source, ts, cutoff, n).select("slot", "batch"))
-    if slots.count() <= broadcast_slots:
-        slots = F.broadcast(slots)
-    rows = initial_rows(source, ts, cutoff).withColumn("slot", hour_slot(F.col(ts)))
-    assigned = rows.join(slots, "slot").select(*columns, "batch")
-    (assigned.withColumn("load", F.lit(INITIAL))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load", "batch").parquet(target))
-    return sorted(r["batch"] for r in slots.select("batch").distinct().collect())
+        for b in bounds:
+            rows = batch_rows(source, ts, cutoff, b["lo"], b["hi"])
+            write_batch(rows.select(*columns), target, INITIAL, b["batch"])
+        return [b["batch"] for b in bounds]
+    if bounds:
+        rows = initial_rows(source, ts, cutoff).withColumn("batch", batch_of(ts, bounds))
+        (rows.select(*columns, "batch").withColumn("load", F.lit(INITIAL))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load", "batch").parquet(target))
+    return [b["batch"] for b in bounds]
 
 
 def hash_batch_load(spark: SparkSession, conn: dict, table: str, target: str, ts: str,
