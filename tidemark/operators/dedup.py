@@ -19,11 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import with_position
 
+# Rows one task may rank in a window: about a gigabyte of sort input.
+MAX_WINDOW_ROWS = 10_000_000
+
 
 def _join_back(df: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row of ``df`` with the columns of ``per_key`` for its key (NULL-safe)."""
@@ -46,14 +49,26 @@ def with_group_max(df: DataFrame, keys: Sequence[str], ts: str, name: str = "max
     return _join_back(df, group_max(df, keys, ts, name), keys).select(*df.columns, name)
 
 
-def with_dense_rank(df: DataFrame, keys: Sequence[str], ts: str, name: str = "rank") -> DataFrame:
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the largest key group (a partial count, then a max over one row per key)."""
+    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0]
+    return int(top or 0)
+
+
+def with_dense_rank(df: DataFrame, keys: Sequence[str], ts: str, name: str = "rank",
+                    max_group_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """Every row with its dense rank of ``ts`` ascending within the key, NULL first.
 
-    Ranks come from the distinct (key, time) pairs placed in one global order:
+    When no key holds more than ``max_group_rows`` rows (checked with one
+    partial count), a window ranks each key inside one task. Beyond that,
+    ranks come from the distinct (key, time) pairs placed in one global order:
     a pair's rank is its position minus the position of its key's first pair.
-    The order is range partitioned, so a key with a huge number of distinct
-    times is spread over many tasks instead of one.
+    That order is range partitioned, so a key with a huge number of rows is
+    spread over many tasks instead of one.
     """
+    if largest_group(df, keys) <= max_group_rows:
+        window = Window.partitionBy(*keys).orderBy(F.col(ts).asc_nulls_first())
+        return df.withColumn(name, F.dense_rank().over(window).cast("int"))
     pairs = df.select(*keys, ts).distinct()
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(ts).asc_nulls_first()]
     placed = with_position(pairs, order, "_pos")
