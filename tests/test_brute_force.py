@@ -132,3 +132,20 @@ def test_keyed_test_lines_match_their_fields(spark, data_dir):
 def test_stream_preview_shows_at_most_ten_per_batch(spark, data_dir):
     shown = ln.stream_batch_preview(spark, f"{data_dir}/sf0.001").groupBy("batch_id").count().collect()
     assert len(shown) == ln.STREAM_FILES and all(r["count"] == 10 for r in shown)
+
+
+@pytest.mark.parametrize("max_values", [0, 10_000_000])
+def test_exact_quartiles_both_ways(spark, max_values):
+    from tidemark.operators.stats import summarize_columns
+    # made-up values with ties and NULLs for the test
+    values = [(float(v),) for v in [5, 1, 1, 9, 3, 3, 3, 8, 2, 7]] + [(None,)]
+    df = spark.createDataFrame(values, "x double").repartition(3)
+    row = summarize_columns(df, ["x"], exact=True, max_values_in_task=max_values).collect()[0]
+    ordered = sorted(v for (v,) in values if v is not None)
+
+    def cont(p):
+        h = p * (len(ordered) - 1)
+        lo = math.floor(h)
+        return ordered[lo] + (h - lo) * (ordered[math.ceil(h)] - ordered[lo])
+
+    assert (row.q25, row.q50, row.q75) == (cont(0.25), cont(0.5), cont(0.75))

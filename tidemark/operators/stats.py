@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.operators.ordering import with_position
 
 QUARTILES = (0.25, 0.5, 0.75)
+# Values one task may hold for an exact percentile: about a hundred megabytes.
+MAX_VALUES_IN_TASK = 10_000_000
 STAT_COLUMNS = ("count", "mean", "stddev", "min", "max")
 
 
@@ -30,12 +32,14 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def summarize_columns(df: DataFrame, columns: Sequence[str], exact: bool = False,
-                      accuracy: int = 10_000) -> DataFrame:
+                      accuracy: int = 10_000, max_values_in_task: int = MAX_VALUES_IN_TASK) -> DataFrame:
     """``describe_columns`` plus quartiles q25, q50, q75.
 
     Approximate quartiles come from a mergeable sketch (rank error about
-    count/accuracy). Exact ones are continuous quantiles computed from global
-    positions of the sorted values, so no group is ever collected in one task.
+    count/accuracy). Exact ones are continuous quantiles: when every column has
+    at most ``max_values_in_task`` values (one counting pass checks), Spark's
+    exact percentile sorts each column in one task; beyond that they come from
+    global positions of the sorted values, so no column is collected in one task.
     """
     described = describe_columns(df, columns)
     if not exact:
@@ -44,7 +48,14 @@ def summarize_columns(df: DataFrame, columns: Sequence[str], exact: bool = False
         quartiles = qs.select("column", *[F.col("_q")[i].alias(f"q{int(p * 100)}")
                                           for i, p in enumerate(QUARTILES)])
     else:
-        quartiles = exact_quantiles(df, columns, QUARTILES)
+        counts = df.agg(*[F.count(c).alias(c) for c in columns]).collect()[0]
+        if max(counts) <= max_values_in_task:
+            qs = (_long_numbers(df, columns).groupBy("column")
+                  .agg(F.percentile("x", list(QUARTILES)).alias("_q")))
+            quartiles = qs.select("column", *[F.col("_q")[i].alias(f"q{int(p * 100)}")
+                                              for i, p in enumerate(QUARTILES)])
+        else:
+            quartiles = exact_quantiles(df, columns, QUARTILES)
     return described.join(quartiles, "column", "left").select(
         "column", *STAT_COLUMNS, *[f"q{int(p * 100)}" for p in QUARTILES])
 
