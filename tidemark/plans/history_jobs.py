@@ -258,6 +258,21 @@ def history_batch_profile(spark: SparkSession, tables: str) -> DataFrame:
             .withColumn("repeated_rows", F.coalesce(F.col("repeated_rows"), F.lit(0)).cast("long")))
 
 
+def history_load_audit(spark: SparkSession, tables: str, n: int = 4) -> DataFrame:
+    """Audits a fresh history: initial load, delta and delta rerun against the source.
+
+    One row per written batch with the source rows of its time span and the
+    rows written, missing and extra; a correct load shows equal counts and no
+    missing or extra rows, and no row for lost source rows.
+    """
+    rows = source(spark, tables)
+    target = fresh_path(spark, "history")
+    loads.initial_load(rows, target, TS, CUTOFF, n, columns=LOAD_COLUMNS, one_pass=True)
+    for _ in range(2):
+        loads.delta_load(spark, rows, target, TS, NOW, columns=LOAD_COLUMNS)
+    return loads.audit_history(rows, parquet_scan(spark, target), "id", TS)
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views by name.
 CUTOFF_SQL = "TIMESTAMP '2024-01-15 00:00:00'"
 NOW_SQL = "TIMESTAMP '2024-01-16 00:00:00'"
@@ -376,3 +391,18 @@ LEFT JOIN (SELECT batch_no, sum(n - 1) AS repeated_rows
                  FROM row_versions GROUP BY ALL)
            WHERE n > 1 GROUP BY batch_no) d ON b.batch_no = d.batch_no
 """
+LOAD_AUDIT_OF_FRESH_HISTORY_SQL = f"""
+WITH ranges AS ({BALANCED_TIME_RANGES_SQL}),
+initial AS (
+  SELECT 'initial' AS load, CAST(r.batch AS BIGINT) AS batch, s.updated_at
+  FROM source_rows s JOIN ranges r ON s.updated_at >= r.lo AND s.updated_at < r.hi
+  WHERE s.updated_at <= {CUTOFF_SQL}),
+delta AS (
+  SELECT 'delta' AS load, CAST(20240116000000 AS BIGINT) AS batch, updated_at FROM source_rows
+  WHERE updated_at > (SELECT max(updated_at) FROM initial) AND updated_at <= {NOW_SQL})
+SELECT load, batch, min(updated_at) AS first_update, max(updated_at) AS last_update,
+       count(*) AS source_rows, count(*) AS written_rows,
+       CAST(0 AS BIGINT) AS missing_rows, CAST(0 AS BIGINT) AS extra_rows
+FROM (SELECT * FROM initial UNION ALL SELECT * FROM delta)
+GROUP BY load, batch
+"""

@@ -232,6 +232,55 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def audit_history(source: DataFrame, history: DataFrame, key: str = "id", ts: str = "updated_at",
+                  batch_cols: Sequence[str] = ("load", "batch")) -> DataFrame:
+    """Per written batch, the source rows of its time span against the rows written.
+
+    A batch's span is [earliest, latest] time among its written rows. Versions
+    are compared as counts per (key, time): ``missing_rows`` are source rows of
+    the span that the batch lacks, ``extra_rows`` are written rows beyond the
+    source's count (doubled by a rerun, or no longer in the source). Source
+    rows at or below the history's mark that fall in no span come back in one
+    row whose batch columns are NULL: rows lost between batches. Spans of one
+    history should not overlap; a row in two spans is counted in both.
+
+    Source rows reach their spans through an equi-join on the clock hour (a
+    span is listed once per hour it touches), not a range join. Both sides
+    then meet in one partial aggregation per version, so no join compares
+    rows, and a hot key or hot hour costs one partial row per task.
+    """
+    batch_cols = list(batch_cols)
+    mark = mark_of(history, ts)
+    spans = history.filter(F.col(ts).isNotNull()).groupBy(*batch_cols).agg(
+        F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
+    span_hours = spans.withColumn(
+        "_slot", F.explode(F.sequence(hour_slot(F.col("_lo")), hour_slot(F.col("_hi")),
+                                      F.expr("INTERVAL 1 HOUR"))))
+    src = source.select(key, ts)
+    if mark is None:
+        src = src.filter(F.lit(False))
+    else:
+        src = src.filter(F.col(ts) <= _ts_lit(mark))
+    src = src.withColumn("_slot", hour_slot(F.col(ts)))
+    hours = span_hours.select(*[F.col(c).alias(f"_s_{c}") for c in batch_cols],
+                              "_lo", "_hi", "_slot")
+    placed = src.join(hours, (src["_slot"] == hours["_slot"]) & (src[ts] >= hours["_lo"])
+                      & (src[ts] <= hours["_hi"]), "left")
+    expected = placed.select(*[F.col(f"_s_{c}").alias(c) for c in batch_cols], src[key], src[ts],
+                             F.lit(0).alias("_w"), F.lit(1).alias("_s"))
+    written = history.select(*batch_cols, key, ts, F.lit(1).alias("_w"), F.lit(0).alias("_s"))
+    versions = (written.unionByName(expected).groupBy(*batch_cols, key, ts)
+                .agg(F.sum("_w").alias("_w"), F.sum("_s").alias("_s")))
+    per_batch = versions.groupBy(*batch_cols).agg(
+        F.min(ts).alias("first_update"), F.max(ts).alias("last_update"),
+        F.sum("_s").cast("long").alias("source_rows"),
+        F.sum("_w").cast("long").alias("written_rows"),
+        F.sum(F.greatest(F.col("_s") - F.col("_w"), F.lit(0))).cast("long").alias("missing_rows"),
+        F.sum(F.greatest(F.col("_w") - F.col("_s"), F.lit(0))).cast("long").alias("extra_rows"))
+    return per_batch.select(*batch_cols, "first_update", "last_update", "source_rows",
+                            "written_rows", "missing_rows", "extra_rows")
+
+
 def current_state(history: DataFrame, key: str = "id", ts: str = "updated_at",
                   name: str = "max_date") -> DataFrame:
     """Per key, the versions with the latest time (ties and repeated rows kept)."""
