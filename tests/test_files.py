@@ -93,3 +93,29 @@ def test_record_parsing_and_quarantine(spark):
     assert sorted(r.line_id for r in bad.collect()) == [1, 2, 5, 6, 8]
     fields = df.select(parse_csv_fields("value").alias("p")).select("p._c0").collect()
     assert fields[0]._c0 == "1"
+
+
+def test_line_files_sink_keeps_line_order_across_part_files(spark, scratch):
+    import glob
+
+    from tidemark.sinks.files import line_files_sink
+    # Made-up lines for the test: one file far larger than the other.
+    rows = [("big.csv", i, f"{i},x") for i in range(5000)] + [("small.csv", i, f"s{i}")
+                                                              for i in range(3)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, value string").repartition(5)
+    # Without adaptive merging, the eight range partitions stay apart.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        line_files_sink(df, f"{scratch}/lines", "file_name", "line_no")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    big = sorted(glob.glob(f"{scratch}/lines/file_name=big.csv/part-*"))
+    assert len(big) > 1
+    lines = []
+    for part in big:
+        with open(part) as f:
+            lines += f.read().splitlines()
+    assert lines == [f"{i},x" for i in range(5000)]
+    small = sorted(glob.glob(f"{scratch}/lines/file_name=small.csv/part-*"))
+    text = [ln for part in small for ln in open(part).read().splitlines()]
+    assert text == ["s0", "s1", "s2"]

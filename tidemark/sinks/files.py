@@ -50,11 +50,14 @@ def text_sink(df: DataFrame, path: str, column: str = "value") -> None:
 
 def line_files_sink(df: DataFrame, path: str, file_col: str, order_col: str,
                     value_col: str = "value") -> None:
-    """Writes each file's lines as one text file in line order, under ``<file_col>=<name>``.
+    """Writes each file's lines in line order as text under ``<file_col>=<name>``.
 
-    All lines of one file go to one task; the files are spread over tasks.
+    Rows are range partitioned on (file, line), so each task writes one
+    contiguous run of lines: a small file stays one part file, and a huge file
+    is cut into runs written by many tasks. Within a folder, part files sort
+    by name in line order (their names carry the task's partition number).
     """
-    (df.repartition(file_col).sortWithinPartitions(file_col, order_col)
+    (df.repartitionByRange(file_col, order_col).sortWithinPartitions(file_col, order_col)
      .select(file_col, value_col).write.mode("errorifexists")
      .partitionBy(file_col).text(path))
 
