@@ -31,11 +31,9 @@ def parse_time_text(c) -> Column:
 
 def format_time_text(c) -> Column:
     """'YYYY-MM-DD HH:MM:SS', plus '.ffffff' only when the fraction is not zero."""
-    ts = col_of(c)
-    fraction = F.date_format(ts, "SSSSSS")
-    return F.concat(
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
-        F.when(fraction != "000000", F.concat(F.lit("."), fraction)).otherwise(F.lit("")))
+    full = F.date_format(col_of(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    whole_second = F.substring(full, F.lit(1), F.length(full) - F.lit(7))
+    return F.when(full.endswith(".000000"), whole_second).otherwise(full)
 
 
 def hour_slot(c) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.draws import draw_int_between, draw_long
 from tidemark.functions.text import csv_quote
-from tidemark.functions.times import add_micros, format_time_text, ntz_lit, parse_time_text
+from tidemark.functions.times import add_micros, format_time_text, ntz_lit
 from tidemark.operators.transforms import jitter_micros
 
 CHUNK_ROWS = 1 << 18
@@ -93,17 +93,20 @@ def keyed_rows(requests: DataFrame) -> DataFrame:
     seed, row = F.col("_seed"), F.col("row_no")
     created = add_micros(F.col("_start"), row * F.lit(TICK_MICROS)
                          + draw_long(seed, "tick", row, TICK_MICROS))
+    # timedesc holds every digit of the creation time, so parsing it back
+    # gives exactly that time: sortts is the creation time itself.
     out = rows.select(
         "request_id", "row_no", "_seed",
         draw_int_between(seed, "idxnr", row, 0, KEY_MAX).alias("idxnr"),
         draw_int_between(seed, "countnr", row, 0, KEY_MAX).alias("countnr"),
-        format_time_text(created).alias("timedesc"))
+        created.alias("sortts"))
+    out = out.withColumn("timedesc", format_time_text(F.col("sortts")))
     out = out.withColumn("line", F.concat_ws(",", F.col("idxnr").cast("string"),
                                              F.col("countnr").cast("string"),
                                              csv_quote(F.col("timedesc"))))
-    out = out.withColumn("sortts", parse_time_text(F.col("timedesc")))
     out = out.withColumn("rndsortts", add_micros(F.col("sortts"), jitter_micros(seed, row)))
-    return out.drop("_seed")
+    return out.select("request_id", "row_no", "idxnr", "countnr", "timedesc", "line", "sortts",
+                      "rndsortts")
 
 
 REQUEST_SCHEMA = ("request_id bigint, kind string, n bigint, seed bigint, value double, "
