@@ -273,6 +273,11 @@ def history_load_audit(spark: SparkSession, tables: str, n: int = 4) -> DataFram
     return loads.audit_history(rows, parquet_scan(spark, target), "id", TS)
 
 
+def pending_delta_profile(spark: SparkSession, tables: str, now: datetime = NOW) -> DataFrame:
+    """Per day after the history's mark: rows a delta to now would load, new and known ids."""
+    return loads.pending_delta_profile(source(spark, tables), history(spark, tables), now, "id", TS)
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views by name.
 CUTOFF_SQL = "TIMESTAMP '2024-01-15 00:00:00'"
 NOW_SQL = "TIMESTAMP '2024-01-16 00:00:00'"
@@ -406,3 +411,18 @@ SELECT load, batch, min(updated_at) AS first_update, max(updated_at) AS last_upd
 FROM (SELECT * FROM initial UNION ALL SELECT * FROM delta)
 GROUP BY load, batch
 """
+PENDING_DELTA_PER_DAY_SQL = f"""
+WITH pending AS (
+  SELECT id, CAST(updated_at AS DATE) AS day FROM source_rows
+  WHERE updated_at <= {NOW_SQL}
+    AND ((SELECT max(updated_at) FROM row_versions) IS NULL
+         OR updated_at > (SELECT max(updated_at) FROM row_versions))),
+per_id AS (
+  SELECT day, id, count(*) AS n,
+         id IN (SELECT id FROM row_versions WHERE id IS NOT NULL) AS known
+  FROM pending GROUP BY day, id)
+SELECT day, CAST(sum(n) AS BIGINT) AS rows, count(id) AS ids,
+       count(CASE WHEN NOT known THEN id END) AS new_ids,
+       count(CASE WHEN known THEN id END) AS known_ids
+FROM per_id GROUP BY day
+"""

@@ -281,6 +281,31 @@ def audit_history(source: DataFrame, history: DataFrame, key: str = "id", ts: st
                             "written_rows", "missing_rows", "extra_rows")
 
 
+def pending_delta_profile(source: DataFrame, history: DataFrame, now: datetime,
+                          key: str = "id", ts: str = "updated_at") -> DataFrame:
+    """Per day, what the next delta will load: rows, ids, new ids and ids already loaded.
+
+    Pending rows are those a delta to ``now`` would take (after the history's
+    mark, everything up to now when the history is empty). An id is known when
+    the history holds any version of it. The pending ids, small next to the
+    history, are the right side of a semi-join, so the history is only scanned
+    against them (a broadcast once adaptive execution has measured them)
+    rather than shuffled whole.
+    """
+    pending = delta_rows(source, ts, mark_of(history, ts), now).select(
+        key, F.to_date(F.col(ts)).alias("day"))
+    per_id = pending.groupBy("day", key).agg(F.count(F.lit(1)).alias("_rows"))
+    pending_ids = per_id.filter(F.col(key).isNotNull()).select(key).distinct()
+    known = history.select(key).join(pending_ids, key, "left_semi").distinct() \
+        .withColumn("_known", F.lit(True))
+    flagged = per_id.join(known, key, "left")
+    return flagged.groupBy("day").agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        F.count(key).alias("ids"),
+        F.count(F.when(F.col("_known").isNull(), F.col(key))).alias("new_ids"),
+        F.count(F.when(F.col("_known"), F.col(key))).alias("known_ids"))
+
+
 def current_state(history: DataFrame, key: str = "id", ts: str = "updated_at",
                   name: str = "max_date") -> DataFrame:
     """Per key, the versions with the latest time (ties and repeated rows kept)."""
