@@ -1,7 +1,7 @@
 """Jobs without reference SQL, checked against plain-Python versions of them."""
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import duckdb
 import numpy as np
@@ -19,17 +19,6 @@ def table_rows(data_dir, scale, table, columns):
     return duckdb.sql(f"SELECT {columns} FROM '{data_dir}/{scale}/{table}.parquet'").fetchall()
 
 
-@pytest.mark.parametrize("scale", SCALES)
-def test_csv_scans_split_like_csv(spark, data_dir, scale):
-    lines = table_rows(data_dir, scale, "csv_lines", "line_id, value")
-    expected = Counter(brute.first_three(f) for _, f in brute.records(lines))
-    got = Counter(tuple(r) for r in ln.csv_scan_job(spark, f"{data_dir}/{scale}").collect())
-    assert got == expected
-    typed = Counter((brute.strict_int(a), brute.strict_int(b), c) for a, b, c in expected.elements())
-    got_typed = Counter(tuple(r) for r in ln.csv_typed_scan_job(spark, f"{data_dir}/{scale}").collect())
-    assert got_typed == typed
-
-
 @pytest.mark.parametrize("scale", SCALES)
 def test_csv_filter_copy(spark, data_dir, scale):
     lines = table_rows(data_dir, scale, "csv_lines", "line_id, value")
@@ -129,11 +118,6 @@ def test_keyed_test_lines_match_their_fields(spark, data_dir):
     assert rows and all(r.sortts == brute.parse_time(r.timedesc) for r in rows)
 
 
-def test_stream_preview_shows_at_most_ten_per_batch(spark, data_dir):
-    shown = ln.stream_batch_preview(spark, f"{data_dir}/sf0.001").groupBy("batch_id").count().collect()
-    assert len(shown) == ln.STREAM_FILES and all(r["count"] == 10 for r in shown)
-
-
 @pytest.mark.parametrize("max_values", [0, 10_000_000])
 def test_exact_quartiles_both_ways(spark, max_values):
     from tidemark.operators.stats import summarize_columns

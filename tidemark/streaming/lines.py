@@ -92,3 +92,10 @@ def stream_copy(lines: DataFrame, path: str, checkpoint: str,
     writer = (lines.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    """Waits for a query started with an ``availableNow`` trigger; raises its error, if any."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
