@@ -1,20 +1,19 @@
 """Main text of web pages, with templates learned by wrapper induction.
 
-The element trees of a host's pages are aligned with that of one reference page by
+The element trees of a host's pages are aligned with the host's most frequent tree by
 simple tree matching. A place whose text is the same on all pages belongs to the
 template, a place whose text varies is a slot for content.
 
-HTML's own marks go first: where a page marks its content as ``article`` or ``main``,
-the text is what stands there, even if other pages repeat it, as copies do. Elsewhere
-the template goes. Menus, footers, adverts, forms and comments vary from page to page
-like content, so elements that say that they are one of these are left out everywhere.
+Menus, footers, adverts, forms and comments vary from page to page like content, so
+elements that say that they are one of these are left out beforehand. So is all text
+outside of ``article`` and ``main`` on pages that mark their content with them.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -39,16 +38,20 @@ ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
             "tr": {"tr"}}
 #: Elements nested more deeply hang on the one at this depth; their text is kept.
 DEPTH = 60
-#: A text must be the same on so many different pages of a host to count as template.
-TEMPLATE_PAGES = 3
+#: Template text is the same on all pages that have its place: so many different ones, and this share of the host's.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.5
 
 
 class PageTree(HTMLParser):
-    """Elements as [parent, name], the text blocks of each, and whether they stand in marked content."""
+    """Elements as [parent, name], the text blocks of each, and whether they stand in marked content.
+
+    A run of like siblings, such as paragraphs or list items, is one repeated element.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.elements: list[list] = [[-1, "page"]]
+        self.latest: dict[int, int] = {}
         self.blocks: list[tuple[int, bool, str]] = []
         self.open: list[tuple[str, int, bool, bool]] = [("page", 0, False, False)]
         self.text: list[str] = []
@@ -62,6 +65,13 @@ class PageTree(HTMLParser):
             self.blocks.append((self.open[-1][1], self.open[-1][2], text))
         self.text = []
 
+    def place_of(self, parent: int, name: str) -> int:
+        latest = self.latest.get(parent)
+        if latest is None or self.elements[latest][1] != name:
+            latest = self.latest[parent] = len(self.elements)
+            self.elements.append([parent, name])
+        return latest
+
     def leave(self, depth: int) -> None:
         """Closes the open elements from ``depth`` on."""
         if any(name in BLOCKS or left_out for name, _, _, left_out in self.open[depth:]):
@@ -86,10 +96,7 @@ class PageTree(HTMLParser):
         other = tag in LEFT_OUT or tag == "header" and not marked or bool(roles & OTHER_ROLES) and tag not in ("html", "body", "main")
         if other and not left_out:
             self.end_block()
-        place = parent
-        if len(self.open) < DEPTH:
-            place = len(self.elements)
-            self.elements.append([parent, ".".join([tag, *sorted(roles - {""})])])
+        place = self.place_of(parent, ".".join([tag, *sorted(roles - {""})])) if len(self.open) < DEPTH else parent
         self.open.append((tag, place, marked or tag in MARKED and not other, left_out or other))
 
     def handle_endtag(self, tag: str) -> None:
@@ -144,9 +151,16 @@ def aligned(left: list[list], right: list[list]) -> dict[int, int]:
     return found
 
 
+@lru_cache(10_000)
+def places_in_reference(reference: str, elements: str) -> dict[int, int]:
+    """Of a page's places those in the host's reference tree, both as JSON; most pages of a host share a few trees."""
+    return aligned(json.loads(reference), json.loads(elements))
+
+
 def outline(tree: PageTree) -> tuple[list[list], list[list]]:
-    """The elements that lead to text outside marked content, and that text: [place, text]."""
-    wanted, texts = {0}, [(place, text) for place, marked, text in tree.blocks if not marked]
+    """The text that may be content as [place, text], and the elements that lead to it."""
+    marked = any(inside for _, inside, _ in tree.blocks)
+    texts, wanted = [(place, text) for place, inside, text in tree.blocks if inside or not marked], {0}
     for place, _ in texts:
         while place not in wanted:
             wanted.add(place)
@@ -157,42 +171,39 @@ def outline(tree: PageTree) -> tuple[list[list], list[list]]:
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, host, the marked text (NULL without any), and elements and texts outside of it as JSON."""
-    @F.pandas_udf("marked string, elements string, texts string")
+    """page_id, url, host, and the elements and texts of each page's outline as JSON."""
+    @F.pandas_udf("elements string, texts string")
     def parsed(pages: pd.Series) -> pd.DataFrame:
-        rows = []
-        for html in pages:
-            tree = PageTree(html or "")
-            marked = [text for _, inside, text in tree.blocks if inside]
-            rows.append(("\n".join(marked) if marked else None, *map(json.dumps, outline(tree))))
-        return pd.DataFrame(rows, columns=["marked", "elements", "texts"])
+        return pd.DataFrame([map(json.dumps, outline(PageTree(html or ""))) for html in pages], columns=["elements", "texts"])
 
-    return (pages.select("page_id", "url", F.lower(F.regexp_extract("url", "^[a-zA-Z]+://([^/?#]*)", 1)).alias("host"), parsed("html").alias("page"))
-            .select("page_id", "url", F.coalesce("host", F.lit("")).alias("host"), "page.*"))
+    host = F.lower(F.regexp_extract("url", "^[a-zA-Z]+://([^/?#]*)", 1))
+    return (pages.select("page_id", "url", F.coalesce(host, F.lit("")).alias("host"), parsed("html").alias("page"))
+            .select("page_id", "url", "host", "page.*"))
 
 
 def host_templates(parsed: DataFrame) -> DataFrame:
-    """Per host the elements of its reference page and the places whose text never varies: host, reference, constant."""
-    references = parsed.groupBy("host").agg(F.min_by("elements", F.struct(F.length("elements") * -1, "elements")).alias("reference"))
+    """Per host its most frequent tree and the places in it whose text never varies: host, reference, constant."""
+    references = (parsed.groupBy("host", "elements").agg(F.count("*").alias("n"))
+                  .groupBy("host").agg(F.max(F.struct("n", "elements"))["elements"].alias("reference")))
 
     @F.pandas_udf("array<struct<place: int, text: long>>")
-    def places(references: pd.Series, elements: pd.Series, texts: pd.Series) -> pd.Series:
+    def slots(references: pd.Series, elements: pd.Series, texts: pd.Series) -> pd.Series:
         rows = []
         for reference, own, blocks in zip(references, elements, texts):
-            found, joined = aligned(json.loads(reference), json.loads(own)), {}
+            found, joined = places_in_reference(reference, own), {}
             for place, text in json.loads(blocks):
                 if place in found:
                     joined.setdefault(found[place], []).append(text)
             rows.append([{"place": k, "text": xxhash.xxh3_64_intdigest("\n".join(x)) - 2**63} for k, x in joined.items()])
         return pd.Series(rows)
 
-    seen = (parsed.join(references, "host")
-            .select("host", F.xxhash64("texts", "marked").alias("page"), F.explode(places("reference", "elements", "texts")).alias("slot"))
-            .groupBy("host", "slot.place", "slot.text").agg(F.approx_count_distinct("page").alias("pages")))
-    constant = (seen.groupBy("host", "place").agg(F.count("*").alias("texts"), F.sum("pages").alias("pages"))
-                .where((F.col("texts") == 1) & (F.col("pages") >= TEMPLATE_PAGES))
-                .groupBy("host").agg(F.collect_list("place").alias("constant")))
-    return references.join(constant, "host")
+    places = (parsed.join(references, "host")
+              .select("host", F.xxhash64("texts").alias("page"), F.explode(slots("reference", "elements", "texts")).alias("slot"))
+              .groupBy("host", "slot.place")
+              .agg((F.min("slot.text") == F.max("slot.text")).alias("same"), F.approx_count_distinct("page").alias("pages"))
+              .groupBy("host").agg(F.collect_list(F.struct("place", "same", "pages")).alias("places"), F.max("pages").alias("most")))
+    constant = F.filter("places", lambda x: x["same"] & (x["pages"] >= TEMPLATE_PAGES) & (x["pages"] >= TEMPLATE_SHARE * F.col("most")))
+    return references.join(places, "host").select("host", "reference", constant["place"].alias("constant"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -209,14 +220,13 @@ def main_text(pages: DataFrame) -> DataFrame:
     def content(references: pd.Series, constant: pd.Series, elements: pd.Series, texts: pd.Series) -> pd.Series:
         rows = []
         for reference, fixed, own, blocks in zip(references, constant, elements, texts):
-            found = {} if reference is None else aligned(json.loads(reference), json.loads(own))
-            fixed = set() if fixed is None else set(fixed)
-            rows.append("\n".join(text for place, text in json.loads(blocks) if found.get(place) not in fixed))
+            template = set() if fixed is None else set(fixed)
+            found = places_in_reference(reference, own) if template else {}
+            rows.append("\n".join(text for place, text in json.loads(blocks) if found.get(place) not in template))
         return pd.Series(rows)
 
-    unmarked = (parsed.where("marked is null").join(host_templates(parsed), "host", "left")
-                .select("page_id", "url", content("reference", "constant", "elements", "texts").alias("text")))
-    return (parsed.where("marked is not null").select("page_id", "url", F.col("marked").alias("text")).unionByName(unmarked)
+    return (parsed.join(host_templates(parsed), "host", "left")
+            .select("page_id", "url", content("reference", "constant", "elements", "texts").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
