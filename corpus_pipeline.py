@@ -27,9 +27,9 @@ def drop_identical(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One document of each group of identical texts, and one row of each document."""
     kept = (exact_dedup.exact_duplicates(docs).where("kept")
             .select(F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest")))
-    rows = docs.withColumn("digest", exact_dedup.text_digest(F.col("text")))
+    rows = docs.select("doc_id", exact_dedup.text_digest(F.col("text")).alias("digest"), F.struct("*").alias("row"))
     same = rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows["digest"] == kept["kept_digest"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "digest"]).drop("digest")
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "digest"]).select("row.*")
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

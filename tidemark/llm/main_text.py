@@ -20,6 +20,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from tidemark.llm.tables import written
 from tidemark.sources.files import read_table
@@ -152,58 +153,63 @@ def aligned(left: list[list], right: list[list]) -> dict[int, int]:
 
 
 @lru_cache(10_000)
-def places_in_reference(reference: str, elements: str) -> dict[int, int]:
-    """Of a page's places those in the host's reference tree, both as JSON; most pages of a host share a few trees."""
-    return aligned(json.loads(reference), json.loads(elements))
+def places_in_reference(reference: str, elements: str) -> list[int]:
+    """For each of a page's elements its place in the reference tree, or -1; most pages of a host share a few trees."""
+    own = json.loads(elements)
+    found = aligned(json.loads(reference), own)
+    return [found.get(k, -1) for k in range(len(own))]
 
 
-def outline(tree: PageTree) -> tuple[list[list], list[list]]:
-    """The text that may be content as [place, text], and the elements that lead to it."""
+def outline(tree: PageTree) -> tuple[str, list[dict], list[dict]]:
+    """The text blocks that may be content, the elements that lead to them as JSON, and a hash of each element's own text."""
     marked = any(inside for _, inside, _ in tree.blocks)
     texts, wanted = [(place, text) for place, inside, text in tree.blocks if inside or not marked], {0}
     for place, _ in texts:
         while place not in wanted:
             wanted.add(place)
             place = tree.elements[place][0]
-    new = {old: k for k, old in enumerate(sorted(wanted))}
-    return ([[new.get(tree.elements[k][0], -1), tree.elements[k][1]] for k in sorted(wanted)],
-            [[new[place], text] for place, text in texts])
+    new, joined = {old: k for k, old in enumerate(sorted(wanted))}, {}
+    for place, text in texts:
+        joined.setdefault(new[place], []).append(text)
+    return (json.dumps([[new.get(tree.elements[k][0], -1), tree.elements[k][1]] for k in sorted(wanted)]),
+            [{"place": new[place], "text": text} for place, text in texts],
+            [{"place": place, "hash": xxhash.xxh3_64_intdigest("\n".join(x)) - 2**63} for place, x in joined.items()])
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, host, and the elements and texts of each page's outline as JSON."""
-    @F.pandas_udf("elements string, texts string")
+    """page_id, url, host and the outline of each page: elements, blocks and slots."""
+    @F.pandas_udf("elements string, blocks array<struct<place: int, text: string>>, slots array<struct<place: int, hash: long>>")
     def parsed(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([map(json.dumps, outline(PageTree(html or ""))) for html in pages], columns=["elements", "texts"])
+        return pd.DataFrame([outline(PageTree(html or "")) for html in pages], columns=["elements", "blocks", "slots"])
 
     host = F.lower(F.regexp_extract("url", "^[a-zA-Z]+://([^/?#]*)", 1))
     return (pages.select("page_id", "url", F.coalesce(host, F.lit("")).alias("host"), parsed("html").alias("page"))
             .select("page_id", "url", "host", "page.*"))
 
 
-def host_templates(parsed: DataFrame) -> DataFrame:
-    """Per host its most frequent tree and the places in it whose text never varies: host, reference, constant."""
-    references = (parsed.groupBy("host", "elements").agg(F.count("*").alias("n"))
-                  .groupBy("host").agg(F.max(F.struct("n", "elements"))["elements"].alias("reference")))
-
-    @F.pandas_udf("array<struct<place: int, text: long>>")
-    def slots(references: pd.Series, elements: pd.Series, texts: pd.Series) -> pd.Series:
-        rows = []
-        for reference, own, blocks in zip(references, elements, texts):
-            found, joined = places_in_reference(reference, own), {}
-            for place, text in json.loads(blocks):
-                if place in found:
-                    joined.setdefault(found[place], []).append(text)
-            rows.append([{"place": k, "text": xxhash.xxh3_64_intdigest("\n".join(x)) - 2**63} for k, x in joined.items()])
-        return pd.Series(rows)
-
-    places = (parsed.join(references, "host")
-              .select("host", F.xxhash64("texts").alias("page"), F.explode(slots("reference", "elements", "texts")).alias("slot"))
-              .groupBy("host", "slot.place")
-              .agg((F.min("slot.text") == F.max("slot.text")).alias("same"), F.approx_count_distinct("page").alias("pages"))
-              .groupBy("host").agg(F.collect_list(F.struct("place", "same", "pages")).alias("places"), F.max("pages").alias("most")))
+@F.pandas_udf(ArrayType(IntegerType()))
+def places(references: pd.Series, elements: pd.Series) -> pd.Series:
+    return pd.Series([[] if reference is None else places_in_reference(reference, own) for reference, own in zip(references, elements)])
+
+
+def reference_trees(parsed: DataFrame) -> DataFrame:
+    """The most frequent tree of each host: host, reference."""
+    return (parsed.groupBy("host", "elements").agg(F.count("*").alias("n"))
+            .groupBy("host").agg(F.max(F.struct("n", "elements"))["elements"].alias("reference")))
+
+
+def host_templates(parsed: DataFrame, references: DataFrame) -> DataFrame:
+    """The hosts with template text, and its places in their reference trees: host, reference, constant."""
+    found = (parsed.select("host", "elements", "slots").join(references, "host")
+             .select("host", F.xxhash64("slots").alias("page"), "slots", places("reference", "elements").alias("places"))
+             .select("host", "page", "places", F.explode("slots").alias("slot"))
+             .select("host", "page", F.get("places", F.col("slot.place")).alias("place"), "slot.hash").where("place >= 0")
+             .groupBy("host", "place")
+             .agg((F.min("hash") == F.max("hash")).alias("same"), F.approx_count_distinct("page").alias("pages"))
+             .groupBy("host").agg(F.collect_list(F.struct("place", "same", "pages")).alias("places"), F.max("pages").alias("most")))
     constant = F.filter("places", lambda x: x["same"] & (x["pages"] >= TEMPLATE_PAGES) & (x["pages"] >= TEMPLATE_SHARE * F.col("most")))
-    return references.join(places, "host").select("host", "reference", constant["place"].alias("constant"))
+    return (found.select("host", constant["place"].alias("constant")).where(F.size("constant") > 0)
+            .join(references, "host").select("host", "reference", "constant"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -213,20 +219,18 @@ def main_text(pages: DataFrame) -> DataFrame:
     space. NULL and empty pages, and pages without content, give an empty text.
     Pages without a host share one template. Repeated rows give equal texts, and
     count as one page for the template. Other columns are ignored.
+
+    Trees and templates are written before they are joined to the pages. Spark then
+    knows their size and sends small ones to the pages instead of shuffling texts.
     """
     parsed = written(parsed_pages(pages), "parsed-pages")
-
-    @F.pandas_udf("string")
-    def content(references: pd.Series, constant: pd.Series, elements: pd.Series, texts: pd.Series) -> pd.Series:
-        rows = []
-        for reference, fixed, own, blocks in zip(references, constant, elements, texts):
-            template = set() if fixed is None else set(fixed)
-            found = places_in_reference(reference, own) if template else {}
-            rows.append("\n".join(text for place, text in json.loads(blocks) if found.get(place) not in template))
-        return pd.Series(rows)
-
-    return (parsed.join(host_templates(parsed), "host", "left")
-            .select("page_id", "url", content("reference", "constant", "elements", "texts").alias("text"))
+    references = written(reference_trees(parsed), "host-trees")
+    templates = written(host_templates(parsed, references), "host-templates")
+    constant = F.coalesce("constant", F.array().cast("array<int>"))
+    content = F.filter("blocks", lambda block: ~F.coalesce(F.array_contains("constant", F.get("places", block["place"])), F.lit(False)))
+    return (parsed.join(templates, "host", "left")
+            .select("page_id", "url", "blocks", constant.alias("constant"), places("reference", "elements").alias("places"))
+            .select("page_id", "url", F.array_join(content["text"], "\n").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

@@ -25,7 +25,7 @@ LEAST_DOCUMENTS = 4
 BEGINNINGS = (3, 5)
 STEPS, RATE, SHRINK = 120, 0.1, 3e-4
 
-SENTENCE = re.compile(r"[^.!?\n]+(?:[.!?]+(?!\S)|[.!?]*)")
+SENTENCE = re.compile(r"[^\s.!?][^.!?\n]*(?:[.!?]+(?!\S)|[.!?]*)")
 WORD = re.compile(r"[^\W\d_]+")
 
 
