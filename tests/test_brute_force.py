@@ -118,13 +118,12 @@ def test_keyed_test_lines_match_their_fields(spark, data_dir):
     assert rows and all(r.sortts == brute.parse_time(r.timedesc) for r in rows)
 
 
-@pytest.mark.parametrize("max_values", [0, 10_000_000])
-def test_exact_quartiles_both_ways(spark, max_values):
+def test_exact_quartiles_with_ties_and_a_very_frequent_value(spark):
     from tidemark.operators.stats import summarize_columns
     # made-up values with ties and NULLs for the test
-    values = [(float(v),) for v in [5, 1, 1, 9, 3, 3, 3, 8, 2, 7]] + [(None,)]
+    values = [(float(v),) for v in [5, 1, 1, 9, 8, 2, 7, -0.5, 4, 6] + [3] * 5000 + list(range(10, 3000))] + [(None,)]
     df = spark.createDataFrame(values, "x double").repartition(3)
-    row = summarize_columns(df, ["x"], exact=True, max_values_in_task=max_values).collect()[0]
+    row = summarize_columns(df, ["x"], exact=True).collect()[0]
     ordered = sorted(v for (v,) in values if v is not None)
 
     def cont(p):

@@ -48,9 +48,8 @@ def test_earliest_rank_puts_null_times_first(rows):
     assert {r["rank"] for r in out.collect()} == {1}
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 10_000_000])
-def test_dense_rank_has_no_gaps(rows, max_group_rows):
-    ranked = dedup.with_dense_rank(rows, KEYS, "rndsortts", max_group_rows=max_group_rows)
+def test_dense_rank_has_no_gaps(rows):
+    ranked = dedup.with_dense_rank(rows, KEYS, "rndsortts")
     out = {r["row"]: r["rank"] for r in ranked.collect()}
     assert out == {1: 1, 2: 2, 3: 3, 4: 1, 5: 1, 6: 2, 7: 2, 8: 1, 9: 2, 10: 1, 11: 1, 12: 2,
                    13: 1}
@@ -66,7 +65,7 @@ def test_hot_key_with_many_times_ranks_like_a_window(spark):
     data = [(1, 1, datetime(2020, 1, 1, i % 24, i % 60)) for i in range(3000)] + \
            [(2, 2, datetime(2020, 1, 1))]
     df = spark.createDataFrame(data, "idxnr int, countnr int, rndsortts timestamp_ntz").repartition(7)
-    ranks = dedup.with_dense_rank(df, KEYS, "rndsortts", max_group_rows=1000)
+    ranks = dedup.with_dense_rank(df, KEYS, "rndsortts")
     hot = sorted({(r["rndsortts"], r["rank"]) for r in ranks.collect() if r["idxnr"] == 1})
     assert [rank for _, rank in hot] == list(range(1, len(hot) + 1))
     assert ranks.count() == df.count()

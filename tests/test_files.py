@@ -119,3 +119,20 @@ def test_line_files_sink_keeps_line_order_across_part_files(spark, scratch):
     small = sorted(glob.glob(f"{scratch}/lines/file_name=small.csv/part-*"))
     text = [ln for part in small for ln in open(part).read().splitlines()]
     assert text == ["s0", "s1", "s2"]
+
+
+def test_line_breaks_inside_values_survive_a_csv_round_trip(spark, scratch):
+    rows = [(1, "a\rb"), (2, "a\r\nb"), (3, "a\nb"), (4, " \t"), (5, "end\r")]
+    sk.csv_sink(spark.createDataFrame(rows, "id long, v string"), f"{scratch}/breaks")
+    back = src.csv_scan(spark, f"{scratch}/breaks", schema="id long, v string", multi_line=True)
+    assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_time_text_without_session_time_zone(spark):
+    from tidemark.functions.times import format_time_text, parse_time_text
+    # 02:30 on this day does not exist in New York, the session's time zone.
+    texts = ["2024-03-10 02:30:00", "2024-03-10 02:30:00.500000", "2024-03-10 02:30:00.000001"]
+    times = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_time_text("t").alias("t"))
+    assert [r[0] for r in times.select(format_time_text("t")).collect()] == texts
+    broken = spark.createDataFrame([(texts[0] + end,) for end in ("\n", "\r\n", " ")], "t string")
+    assert {r[0] for r in broken.select(parse_time_text("t")).collect()} == {None}

@@ -34,8 +34,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-ASCII_INTEGER = r"^[+-]?[0-9]+$"
-ASCII_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+ASCII_INTEGER = r"^[+-]?[0-9]+\z"
+ASCII_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def col_of(c) -> Column:

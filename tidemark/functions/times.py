@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import col_of
 
-TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,6}))?$"
+TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,6}))?\z"
 
 
 def parse_time_text(c) -> Column:
@@ -31,9 +31,8 @@ def parse_time_text(c) -> Column:
 
 def format_time_text(c) -> Column:
     """'YYYY-MM-DD HH:MM:SS', plus '.ffffff' only when the fraction is not zero."""
-    full = F.date_format(col_of(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    whole_second = F.substring(full, F.lit(1), F.length(full) - F.lit(7))
-    return F.when(full.endswith(".000000"), whole_second).otherwise(full)
+    text = col_of(c).cast("timestamp_ntz").cast("string")
+    return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
 def hour_slot(c) -> Column:

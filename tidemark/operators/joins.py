@@ -27,9 +27,11 @@ def save_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int,
     """Stores a table bucketed and sorted by ``keys`` as Parquet at ``path``.
 
     Two tables saved with the same keys and bucket count join without a shuffle.
+    One task joins one bucket, and each bucket is one file. Choose the count so
+    that a bucket of the larger table has about 256 MB: 4,000 for 1 TB.
     Returns the stored table.
     """
-    (df.write.mode("overwrite").format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+    (df.repartition(buckets, *keys).write.mode("overwrite").format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
      .option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
 

@@ -31,3 +31,19 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") ->
             .withColumn(name, F.coalesce(F.col("_before"), F.lit(0))
                         + (F.col("_row") - F.col("_first")) + F.lit(1))
             .drop("_part", "_row", "_first", "_before"))
+
+
+def with_running_total(df: DataFrame, order: Sequence[Column], amount: str, name: str = "total") -> DataFrame:
+    """Sorts globally and adds ``name``, the sum of ``amount`` up to and including each row.
+
+    Sums run within each range partition of the sort and start from the total of
+    the partitions before it. Rows equal in ``order`` must not exceed a task, so
+    callers aggregate them first.
+    """
+    ordered = stable(df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+                     .withColumn("_row", F.monotonically_increasing_id()))
+    before = F.sum("_sum").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = ordered.groupBy("_part").agg(F.sum(amount).alias("_sum")).select("_part", before.alias("_before"))
+    within = F.sum(amount).over(Window.partitionBy("_part").orderBy("_row"))
+    return (ordered.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.coalesce(F.col("_before"), F.lit(0)) + within).drop("_part", "_row", "_before"))

@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordering import with_position
+from tidemark.operators.ordering import with_running_total
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Values one task may hold for an exact percentile: about a hundred megabytes.
-MAX_VALUES_IN_TASK = 10_000_000
 STAT_COLUMNS = ("count", "mean", "stddev", "min", "max")
 
 
@@ -32,60 +30,43 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def summarize_columns(df: DataFrame, columns: Sequence[str], exact: bool = False,
-                      accuracy: int = 10_000, max_values_in_task: int = MAX_VALUES_IN_TASK) -> DataFrame:
+                      accuracy: int = 10_000) -> DataFrame:
     """``describe_columns`` plus quartiles q25, q50, q75.
 
     Approximate quartiles come from a mergeable sketch (rank error about
-    count/accuracy). Exact ones are continuous quantiles: when every column has
-    at most ``max_values_in_task`` values (one counting pass checks), Spark's
-    exact percentile sorts each column in one task; beyond that they come from
-    global positions of the sorted values, so no column is collected in one task.
+    count/accuracy), exact ones from ``exact_quantiles``.
     """
-    described = describe_columns(df, columns)
-    if not exact:
-        qs = (_long_numbers(df, columns).groupBy("column")
-              .agg(F.percentile_approx("x", list(QUARTILES), accuracy).alias("_q")))
-        quartiles = qs.select("column", *[F.col("_q")[i].alias(f"q{int(p * 100)}")
-                                          for i, p in enumerate(QUARTILES)])
+    if exact:
+        quartiles = exact_quantiles(df, columns, QUARTILES)
     else:
-        counts = df.agg(*[F.count(c).alias(c) for c in columns]).collect()[0]
-        if max(counts) <= max_values_in_task:
-            qs = (_long_numbers(df, columns).groupBy("column")
-                  .agg(F.percentile("x", list(QUARTILES)).alias("_q")))
-            quartiles = qs.select("column", *[F.col("_q")[i].alias(f"q{int(p * 100)}")
-                                              for i, p in enumerate(QUARTILES)])
-        else:
-            quartiles = exact_quantiles(df, columns, QUARTILES)
-    return described.join(quartiles, "column", "left").select(
+        quartiles = (_long_numbers(df, columns).groupBy("column")
+                     .agg(F.percentile_approx("x", list(QUARTILES), accuracy).alias("_q"))
+                     .select("column", *[F.col("_q")[i].alias(f"q{int(p * 100)}") for i, p in enumerate(QUARTILES)]))
+    return describe_columns(df, columns).join(quartiles, "column", "left").select(
         "column", *STAT_COLUMNS, *[f"q{int(p * 100)}" for p in QUARTILES])
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs=QUARTILES) -> DataFrame:
     """Exact continuous quantiles: v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]).
 
-    with h = p * (count - 1) over the sorted non-NULL values. Values get global
-    positions in one range-partitioned sort; the few wanted positions form a
-    small table that selects them with a broadcast join.
+    with h = p * (count - 1) over the sorted non-NULL values. Equal values are
+    counted first, and running totals over the distinct values tell which ranks
+    each of them takes. So neither a long column nor a very frequent value
+    lands in one task.
     """
-    values = _long_numbers(df, columns).filter(F.col("x").isNotNull())
-    placed = with_position(values, [F.col("column"), F.col("x")], "_pos")
-    bounds = placed.groupBy("column").agg(F.min("_pos").alias("_start"),
-                                          F.count(F.lit(1)).alias("_n"))
-    wanted = bounds.select(
-        "column", "_start", "_n",
-        F.explode(F.array(*[F.lit(p) for p in probs])).alias("_p"))
-    wanted = wanted.withColumn("_h", F.col("_p") * (F.col("_n") - 1))
-    wanted = wanted.withColumn("_lo", F.floor("_h").cast("long")) \
-        .withColumn("_hi", F.ceil("_h").cast("long"))
-    targets = wanted.select("column", (F.col("_start") + F.col("_lo")).alias("_pos")).union(
-        wanted.select("column", (F.col("_start") + F.col("_hi")).alias("_pos"))).distinct()
-    picked = placed.join(F.broadcast(targets), ["column", "_pos"])
-    lo = picked.select("column", F.col("_pos").alias("_lo_pos"), F.col("x").alias("_vlo"))
-    hi = picked.select("column", F.col("_pos").alias("_hi_pos"), F.col("x").alias("_vhi"))
-    w = wanted.withColumn("_lo_pos", F.col("_start") + F.col("_lo")) \
-        .withColumn("_hi_pos", F.col("_start") + F.col("_hi"))
-    result = (w.join(lo, ["column", "_lo_pos"]).join(hi, ["column", "_hi_pos"])
-              .withColumn("_q", F.col("_vlo") + (F.col("_h") - F.col("_lo"))
-                          * (F.col("_vhi") - F.col("_vlo"))))
-    return result.groupBy("column").pivot("_p", list(probs)).agg(F.first("_q")).select(
-        "column", *[F.col(f"`{p}`").alias(f"q{int(p * 100)}") for p in probs])
+    counted = (_long_numbers(df, columns).filter(F.col("x").isNotNull())
+               .groupBy("column", "x").agg(F.count(F.lit(1)).alias("_n")))
+    placed = with_running_total(counted, [F.col("column"), F.col("x")], "_n", "_end")
+    spans = placed.groupBy("column").agg(F.min(F.col("_end") - F.col("_n")).alias("_start"), F.sum("_n").alias("_rows"))
+    ranked = placed.join(F.broadcast(spans), "column").withColumn("_to", F.col("_end") - F.col("_start"))
+
+    def quantile(p: float):
+        h = F.lit(p) * (F.col("_rows") - 1)
+
+        def value(rank):
+            return F.max(F.when((F.col("_to") - F.col("_n") <= rank) & (rank < F.col("_to")), F.col("x")))
+
+        low, high = value(F.floor(h)), value(F.ceil(h))
+        return F.when(low == high, low).otherwise(low + F.max(h - F.floor(h)) * (high - low)).alias(f"q{int(p * 100)}")
+
+    return ranked.groupBy("column").agg(*[quantile(p) for p in probs])

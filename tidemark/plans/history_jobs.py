@@ -71,9 +71,8 @@ def range_batch_load(spark: SparkSession, tables: str, batch: int = 1) -> DataFr
     return _batch_partition(spark, target, batch)
 
 
-def hash_batch_load(spark: SparkSession, tables: str, batches: int = 4, batch: int = 0,
-                    buckets: int = 8) -> DataFrame:
-    """Loads the batch whose id hashes to ``batch`` of ``batches``, read in ref_id buckets.
+def hash_batch_load(spark: SparkSession, tables: str, batches: int = 4, batch: int = 0) -> DataFrame:
+    """Loads the batch whose id hashes to ``batch`` of ``batches``.
 
     On a file source the bucket split is the scan's own file split; against a
     database use ``tidemark.sources.jdbc.jdbc_hash_scan`` with the batch
@@ -92,7 +91,7 @@ def initial_load_history(spark: SparkSession, tables: str, n: int = 4) -> DataFr
     rows = source(spark, tables)
     target = fresh_path(spark, "history")
     loads.initial_load(rows, target, TS, CUTOFF, n, one_pass=True)
-    return parquet_scan(spark, target).select(*rows.columns)
+    return loads.loaded(rows, target).select(*rows.columns)
 
 
 def initial_then_delta(spark: SparkSession, tables: str, n: int = 4) -> DataFrame:
@@ -102,7 +101,7 @@ def initial_then_delta(spark: SparkSession, tables: str, n: int = 4) -> DataFram
     loads.initial_load(rows, target, TS, CUTOFF, n, columns=LOAD_COLUMNS, one_pass=True)
     for _ in range(2):
         loads.delta_load(spark, rows, target, TS, NOW, columns=LOAD_COLUMNS)
-    return parquet_scan(spark, target).select("id", TS, "load")
+    return loads.loaded(rows, target).select("id", TS, "load")
 
 
 def delta_load_append(spark: SparkSession, tables: str) -> DataFrame:
@@ -146,12 +145,14 @@ def version_source_join(spark: SparkSession, tables: str) -> DataFrame:
                          F.col("v.batch_no").alias("batch_no"), F.col("s.status").alias("status"))
 
 
-def bucketed_version_join(spark: SparkSession, tables: str, buckets: int = 8) -> DataFrame:
+def bucketed_version_join(spark: SparkSession, tables: str, buckets: int | None = None) -> DataFrame:
     """History versions joined to source rows on id from tables stored bucketed by id.
 
     Both tables are stored once with the same bucket count; the join of the
-    stored tables then has no exchange.
+    stored tables then has no exchange. By default there are as many buckets as
+    the session has shuffle partitions.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     versions = history(spark, tables).select(
         "id", F.col("updated_at").alias("version_updated_at"), F.col("ref_id").alias("version_ref_id"))
     sources = source(spark, tables).select(
@@ -270,7 +271,7 @@ def history_load_audit(spark: SparkSession, tables: str, n: int = 4) -> DataFram
     loads.initial_load(rows, target, TS, CUTOFF, n, columns=LOAD_COLUMNS, one_pass=True)
     for _ in range(2):
         loads.delta_load(spark, rows, target, TS, NOW, columns=LOAD_COLUMNS)
-    return loads.audit_history(rows, parquet_scan(spark, target), "id", TS)
+    return loads.audit_history(rows, loads.loaded(rows, target), "id", TS)
 
 
 def pending_delta_profile(spark: SparkSession, tables: str, now: datetime = NOW) -> DataFrame:

@@ -60,10 +60,11 @@ def dedup_parquet(spark: SparkSession, src: str, dst: str, keys=KEYS, ts: str =
                   drop=("timedesc",), files: int = 10) -> DataFrame:
     """The whole dedup job: read Parquet, drop columns, keep the earliest versions, write compactly.
 
-    Written as at most ``files`` Parquet files; returns the written rows.
+    Written as at most ``files`` Parquet files; returns the written rows. Only the
+    result is gathered into them, the join before it uses every task.
     """
     rows = drop_columns(parquet_scan(spark, src), list(drop))
-    compact_sink(dedup.dedup_earliest_rank(rows, list(keys), ts), dst, files=files)
+    compact_sink(dedup.dedup_earliest_rank(rows, list(keys), ts), dst, files=files, shuffle=True)
     return parquet_scan(spark, dst)
 
 

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from tidemark.functions.times import hour_slot, ntz_lit
 from tidemark.operators.dedup import with_group_max
 
 INITIAL = "initial"
+# Hidden folder of the history with the time ranges of its initial batches.
+RANGES = "_ranges"
 DELTA = "delta"
 
 
@@ -65,26 +68,53 @@ def balanced_ranges(source: DataFrame, ts: str, cutoff: datetime, n: int = 4) ->
             .select("batch", "lo", "hi", "rows"))
 
 
-def batch_rows(source: DataFrame, ts: str, cutoff: datetime, lo: datetime, hi: datetime) -> DataFrame:
-    """Rows of one batch: lo <= ts < hi and ts <= cutoff, as pushed filters."""
+def in_range(ts: str, lo: datetime | None, hi: datetime | None) -> Column:
+    """lo <= ts < hi; a bound that is None is open."""
     c = F.col(ts)
-    return source.filter((c >= _ts_lit(lo)) & (c < _ts_lit(hi)) & (c <= _ts_lit(cutoff)))
+    above = c.isNotNull() if lo is None else c >= _ts_lit(lo)
+    return above if hi is None else above & (c < _ts_lit(hi))
+
+
+def batch_rows(source: DataFrame, ts: str, cutoff: datetime, lo: datetime | None, hi: datetime | None) -> DataFrame:
+    """Rows of one batch: lo <= ts < hi and ts <= cutoff, as pushed filters."""
+    return initial_rows(source.filter(in_range(ts, lo, hi)), ts, cutoff)
+
+
+def fixed_ranges(source: DataFrame, target: str, ts: str, cutoff: datetime, n: int = 4) -> list:
+    """The (batch, lo, hi) ranges of a history's initial load, the same on every run.
+
+    They are balanced over the source when the first batch is loaded and stored
+    with the history. Later runs reuse them (``n`` then has no effect), so
+    batches loaded on different days fit together although the source changes.
+    The first range has no lower and the last no upper bound, and there are no
+    gaps between them. An empty source has none, and nothing is stored.
+    """
+    spark, path = source.sparkSession, f"{target.rstrip('/')}/{RANGES}"
+    if _exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path).orderBy("batch").collect()
+    found = balanced_ranges(source, ts, cutoff, n).orderBy("batch").collect()
+    if not found:
+        return []
+    inner = [r["lo"] for r in found[1:]]
+    ranges = spark.createDataFrame(list(zip([r["batch"] for r in found], [None, *inner], [*inner, None])),
+                                   "batch int, lo timestamp_ntz, hi timestamp_ntz")
+    ranges.coalesce(1).write.mode("overwrite").parquet(path)
+    return ranges.collect()
 
 
 def write_batch(rows: DataFrame, target: str, load: str, batch: int) -> None:
-    """Replaces exactly one ``load``/``batch`` partition of the history."""
-    (rows.withColumn("load", F.lit(load)).withColumn("batch", F.lit(batch).cast("int"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load", "batch").parquet(target))
+    """Replaces exactly one ``load``/``batch`` partition of the history, also by no rows."""
+    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/load={load}/batch={batch}")
 
 
 def range_batch_load(source: DataFrame, target: str, ts: str, cutoff: datetime,
                      batch: int, n: int = 4, columns: Sequence[str] | None = None) -> bool:
     """Loads one balanced range into its own partition; False if the batch does not exist.
 
-    A rerun rewrites the same partition with the same rows.
+    A rerun rewrites the same partition from the same range. Rows updated since
+    have left it if their new time lies elsewhere; all others are kept once.
     """
-    bounds = [r for r in balanced_ranges(source, ts, cutoff, n).collect() if r["batch"] == batch]
+    bounds = [r for r in fixed_ranges(source, target, ts, cutoff, n) if r["batch"] == batch]
     if not bounds:
         return False
     rows = batch_rows(source, ts, cutoff, bounds[0]["lo"], bounds[0]["hi"])
@@ -93,13 +123,8 @@ def range_batch_load(source: DataFrame, target: str, ts: str, cutoff: datetime,
 
 
 def batch_of(ts: str, bounds) -> Column:
-    """The batch number of a time, from the (batch, lo, hi) bounds of ``balanced_ranges``."""
-    c = F.col(ts)
-    expr = None
-    for b in bounds:
-        cond = (c >= _ts_lit(b["lo"])) & (c < _ts_lit(b["hi"]))
-        expr = F.when(cond, F.lit(b["batch"])) if expr is None else expr.when(cond, F.lit(b["batch"]))
-    return (expr if expr is not None else F.lit(None)).cast("int")
+    """The batch number of a time, from the (batch, lo, hi) bounds of ``fixed_ranges``."""
+    return F.coalesce(*(F.when(in_range(ts, b["lo"], b["hi"]), F.lit(b["batch"])) for b in bounds)).cast("int")
 
 
 def initial_load(source: DataFrame, target: str, ts: str, cutoff: datetime, n: int = 4,
@@ -112,10 +137,10 @@ def initial_load(source: DataFrame, target: str, ts: str, cutoff: datetime, n: i
     is rerun alone. With ``one_pass`` (for file sources) the source is read
     once more after the histogram: each row gets its batch from the batch
     bounds, and one job writes all batch partitions. Returns the batches
-    written; rerunning any batch adds no rows.
+    written; rerunning any batch adds no rows. A rerun reuses the stored ranges.
     """
     columns = list(columns or source.columns)
-    bounds = balanced_ranges(source, ts, cutoff, n).orderBy("batch").collect()
+    bounds = fixed_ranges(source, target, ts, cutoff, n)
     if not one_pass:
         for b in bounds:
             rows = batch_rows(source, ts, cutoff, b["lo"], b["hi"])
@@ -123,9 +148,8 @@ def initial_load(source: DataFrame, target: str, ts: str, cutoff: datetime, n: i
         return [b["batch"] for b in bounds]
     if bounds:
         rows = initial_rows(source, ts, cutoff).withColumn("batch", batch_of(ts, bounds))
-        (rows.select(*columns, "batch").withColumn("load", F.lit(INITIAL))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load", "batch").parquet(target))
+        (rows.select(*columns, "batch").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("batch").parquet(f"{target.rstrip('/')}/load={INITIAL}"))
     return [b["batch"] for b in bounds]
 
 
@@ -180,15 +204,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame | None:
-    """The history folder, or None when nothing has been loaded yet."""
+    """The history folder, or None when it holds no rows' files yet."""
     if not _exists(spark, target):
         return None
-    return spark.read.parquet(target)
+    try:
+        return spark.read.parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
+def loaded(rows: DataFrame, target: str) -> DataFrame:
+    """The history at ``target``, or an empty one with the columns of ``rows``."""
+    found = read_history(rows.sparkSession, target)
+    if found is not None:
+        return found
+    return (rows.filter(F.lit(False)).withColumn("load", F.lit(None).cast("string"))
+            .withColumn("batch", F.lit(None).cast("int")))
 
 
 def delta_load(spark: SparkSession, source: DataFrame, target: str, ts: str, now: datetime,
                columns: Sequence[str] | None = None,
-               history: DataFrame | None = None) -> DataFrame:
+               history: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Appends the rows changed after the history's mark and up to ``now`` as one batch.
 
     The mark is the latest time in ``target`` and, when given, in ``history``
@@ -197,12 +235,15 @@ def delta_load(spark: SparkSession, source: DataFrame, target: str, ts: str, now
     The batch is written to a hidden staging folder first and published by a
     single rename into ``load=delta/batch=<yyyyMMddHHmmss of now>``, so readers
     never see a partial delta. A second run finds the new mark and appends
-    nothing. Returns the rows appended (read from the published batch).
+    nothing. Returns just the rows appended. ``partitions`` is the number of
+    files to write: a day's delta needs far fewer than the initial load.
     """
     marks = [m for m in (mark_of(read_history(spark, target), ts), mark_of(history, ts))
              if m is not None]
     mark = max(marks) if marks else None
     rows = delta_rows(source, ts, mark, now).select(*(columns or source.columns))
+    if partitions:
+        rows = rows.repartition(partitions)
     batch = now.strftime("%Y%m%d%H%M%S")
     staging = f"{target.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(staging)
@@ -222,8 +263,8 @@ def delta_load(spark: SparkSession, source: DataFrame, target: str, ts: str, now
         fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not publish delta batch to {final_dir}")
-    return spark.read.parquet(target).filter(
-        (F.col("load") == DELTA) & (F.col("batch").cast("string") == batch))
+    return (spark.read.schema(staged.schema).parquet(dst.toString())
+            .withColumn("load", F.lit(DELTA)).withColumn("batch", F.lit(int(batch))))
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:

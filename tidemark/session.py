@@ -18,12 +18,13 @@ DEFAULT_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str = "local[*]", app: str = "tidemark",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs rely on (AQE, skew join, Snappy).
 
@@ -33,7 +34,8 @@ def build_session(master: str = "local[*]", app: str = "tidemark",
     """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra or {})
@@ -45,12 +47,12 @@ def build_session(master: str = "local[*]", app: str = "tidemark",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate and job output: ``spark.checkpoint.dir``.
 
+    A folder set with ``setCheckpointDir`` comes before it.
+
     On a cluster this must be set (it names storage every executor can reach).
     Only a local-mode session without it gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if path:
         return path.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):

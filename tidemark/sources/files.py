@@ -23,11 +23,14 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",", header: bool = Fals
     quotes read as one quote; white space is kept. An empty unquoted field is
     NULL, a quoted empty field an empty string. With a ``schema`` the columns
     take its names and types; a value that does not fit its type is NULL (the
-    row is kept). ``multi_line`` is needed for values holding line breaks.
+    row is kept). ``multi_line`` is needed for values holding line breaks. Records
+    then end with ``\\n`` only, so that ``\\r`` and ``\\r\\n`` in values stay as they are.
     With a typed schema, comparisons on its columns reach the scan as filters.
     """
     options = dict(CSV_READ_OPTIONS, sep=sep, header=str(header).lower(),
                    multiLine=str(multi_line).lower())
+    if multi_line:
+        options["lineSep"] = "\n"
     reader = spark.read.options(**options)
     if schema is not None:
         reader = reader.schema(schema)

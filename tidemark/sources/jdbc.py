@@ -85,8 +85,8 @@ def jdbc_filtered_scan(spark: SparkSession, conn: dict, table: str, predicate,
 def jdbc_count(spark: SparkSession, conn: dict, table: str) -> DataFrame:
     """One row ``rows``: the table's row count computed by the database."""
     return (spark.read.format("jdbc").options(**conn)
-            .option("query", f"SELECT COUNT(*) AS rows FROM {table}").load()
-            .selectExpr("CAST(rows AS BIGINT) AS rows"))
+            .option("query", f"SELECT COUNT(*) AS row_count FROM {table}").load()
+            .selectExpr("CAST(row_count AS BIGINT) AS rows"))
 
 
 def jdbc_range_export_rows(spark: SparkSession, conn: dict, table: str, columns: Sequence[str],
