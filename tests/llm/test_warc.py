@@ -10,7 +10,8 @@ LONG = "<p>" + "payload " * 20 + "</p>"
 def test_round_trip_with_revisits(spark, scratch):
     pages = [(5, "http://a/5", LONG), (3, "http://a/3", LONG), (9, "http://b/9", LONG), (1, "http://a/1", "short"), (2, "http://a/2", "short"),
              (4, None, None), (6, "http://a/\r\n6", ""), (7, "", LONG + "\r\n\r\n"), (8, "x", "WARC/1.1\r\n\r\n" + LONG + "\r\n\r\n\r\n\r\n" * 9),
-             (10, "é", "漢" * 60), (11, "y", "\r\n\r\n"), (None, "no id", LONG), (12, "z", "w" * 300_000)]
+             (10, "é", "漢" * 60), (11, "y", "\r\n\r\n"), (None, "no id", LONG), (12, "z", "w" * 300_000),
+             (3, "http://a/3", "another version of this page " * 9)]
     table = spark.createDataFrame([(*row, "extra", 1) for row in pages], "page_id long, url string, html string, digest string, first int")
     expected = []
     for page_id, _, html in pages:

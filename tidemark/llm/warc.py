@@ -107,14 +107,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resolved(records: DataFrame) -> DataFrame:
-    """Size and digest of every record's full payload, for revisits those of the response they refer to."""
-    own = records.select("page_id", "refers_to", "record_type", F.octet_length("payload").cast("long").alias("payload_bytes"),
-                         F.sha2("payload", 256).alias("payload_digest"))
-    responses = (own.where("record_type = 'response'").dropDuplicates(["page_id"])
-                 .select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest")))
-    return (own.join(responses, "refers_to", "left")
-            .select("page_id", F.coalesce("payload_bytes", "bytes").alias("payload_bytes"),
-                    F.coalesce("payload_digest", "digest").alias("payload_digest"), "record_type", "refers_to"))
+    """Size and digest of every record's full payload, for revisits those of the response they refer to.
+
+    Responses meet themselves in the join, so that they are dealt out by page like the revisits.
+    """
+    own = records.select("page_id", "refers_to", "record_type", F.coalesce("refers_to", "page_id").alias("stored_at"), "digest",
+                         F.octet_length("payload").cast("long").alias("bytes"), F.sha2("payload", 256).alias("payload_digest"))
+    responses = (own.where("record_type = 'response'").dropDuplicates(["page_id", "payload_digest"])
+                 .select(F.col("page_id").alias("stored_at"), F.col("payload_digest").alias("digest"), F.col("bytes").alias("stored_bytes")))
+    return (own.join(responses, ["stored_at", "digest"], "left")
+            .select("page_id", F.coalesce("bytes", "stored_bytes").alias("payload_bytes"),
+                    F.coalesce("payload_digest", F.when(F.col("stored_bytes").isNotNull(), F.col("digest"))).alias("payload_digest"),
+                    "record_type", "refers_to"))
 
 
 def archived(pages: DataFrame, path: str) -> DataFrame:
