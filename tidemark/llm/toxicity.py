@@ -9,7 +9,7 @@ labelled. The trained model then points at the offending sentences.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -72,21 +72,20 @@ def train(texts: list[str], toxic: np.ndarray) -> SentenceModel:
     """
     if len(set(toxic.tolist())) < 2:
         return SentenceModel({}, 30.0 if len(toxic) and toxic[0] else -30.0)
-    bags, owner = [], []
+    names, features, sentences, owner = {}, array("i"), array("i"), array("i")
     for k, text in enumerate(texts):
         for m in SENTENCE.finditer(text):
-            bags.append({f for w in set(WORD.findall(m[0].lower())) for f in word_features(w)})
+            bag = {names.setdefault(f, len(names)) for w in set(WORD.findall(m[0].lower())) for f in word_features(w)}
+            features.extend(bag)
+            sentences.extend([len(owner)] * len(bag))
             owner.append(k)
-    seen, last = Counter(), {}
-    for k, bag in zip(owner, bags):
-        for f in bag:
-            if last.get(f) != k:
-                last[f] = k
-                seen[f] += 1
-    ids = {f: i for i, f in enumerate(f for f, n in seen.items() if n >= LEAST_DOCUMENTS)}
-    cells = [(ids[f], s) for s, bag in enumerate(bags) for f in bag if f in ids]
-    feature, sentence = np.array(cells, np.int64).reshape(-1, 2).T
-    owner = np.array(owner)
+    owner, feature, sentence = (np.array(x, np.int32) for x in (owner, features, sentences))
+    documents = np.bincount(np.unique(feature * np.int64(len(texts)) + owner[sentence]) // len(texts), minlength=len(names))
+    frequent = documents >= LEAST_DOCUMENTS
+    ids = [f for f, kept in zip(names, frequent) if kept]
+    cells = frequent[feature]
+    feature, sentence = (np.cumsum(frequent) - 1)[feature[cells]], sentence[cells].astype(np.int64)
+    del features, sentences, cells, names
     weights, bias = np.zeros(len(ids)), -4.0
     moments = np.zeros((2, len(ids) + 1))
     for step in range(1, STEPS + 1):
