@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import random
 from pathlib import Path
 
 from tidemark.llm.warc import archived
@@ -25,5 +26,15 @@ def test_round_trip_with_revisits(spark, scratch):
     assert records.count(b"WARC-Type: revisit\r\n") == 2
 
 
+def test_line_ends_in_payloads(spark, scratch):
+    """Payloads that begin, continue or end with parts of a record's end, also across read buffers."""
+    draw = random.Random(5)
+    htmls = ["x\r\n", "\r\n", "\r", "\n", "x\r\n\r", "x\r", "\n\r\n", "x\r\n\r\n\r\n", "row\r\n" * 60_000]
+    htmls += ["".join(draw.choices(["\r", "\n", "\r\n", "a"], k=size)) for size in [5] * 60 + [200_000] * 3]
+    table = spark.createDataFrame([(k, "u", html) for k, html in enumerate(htmls)], "page_id long, url string, html string").coalesce(2)
+    found = {row.page_id: (row.payload_bytes, row.payload_digest) for row in archived(table, scratch + "/warc").collect()}
+    assert found == {k: (len(html), hashlib.sha256(html.encode()).hexdigest()) for k, html in enumerate(htmls)}
+
+
 def test_empty_table(spark, scratch):
     assert archived(spark.createDataFrame([], "page_id long, url string, html string"), scratch + "/warc").collect() == []

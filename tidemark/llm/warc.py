@@ -75,31 +75,42 @@ def write_archives(records: DataFrame, path: str) -> None:
 
 
 def parse_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Puts records together from the pieces between double line ends, by their Content-Length."""
-    fields, pieces, missing = None, [], 0
+    """Puts records together from the pieces between double line ends, by their Content-Length.
+
+    A block that ends with a line end has its double line end found too early. The
+    piece after it then begins within that end, and the next header follows in it.
+    """
+    end = END.encode()
+    fields, pieces, length, missing = None, [], 0, 0
     for batch in batches:
         rows = []
         for piece in batch["value"]:
-            if fields is None:
-                lines = piece.decode("utf-8", "replace").split("\r\n")
-                if lines[0].startswith("WARC/"):
-                    fields = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines[1:])}
-                    pieces, missing = [], int(fields["content-length"])
-                continue
-            pieces.append(piece)
-            missing -= len(piece)
-            if missing > 0:
-                missing -= len(END)
-                continue
-            payload = b"\r\n\r\n".join(pieces).partition(b"\r\n\r\n")[2]
-            page, first = fields.get("page-id"), fields.get("refers-to-page-id")
-            rows.append((fields["warc-record-id"], fields["warc-type"], fields.get("warc-target-uri"), page and int(page), first and int(first),
-                         fields["warc-payload-digest"].removeprefix("sha256:"), None if fields["warc-type"] == "revisit" else payload))
-            fields = None
+            if fields is not None:
+                pieces.append(piece)
+                missing -= len(piece)
+                if missing > 0:
+                    missing -= len(end)
+                    continue
+                data = end.join(pieces)
+                rows.append(record_row(fields, data[:length]))
+                fields, piece = None, data[length + len(end):]
+            lines = piece.decode("utf-8", "replace").split("\r\n")
+            if lines[0].startswith("WARC/"):
+                fields = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines[1:])}
+                pieces, length = [], int(fields["content-length"])
+                missing = length
         yield pd.DataFrame(rows, columns=["record_id", "record_type", "uri", "page_id", "refers_to", "digest", "payload"]).astype(
             {"page_id": "Int64", "refers_to": "Int64"})
 
 
+def record_row(fields: dict[str, str], block: bytes) -> tuple:
+    """A record's header fields and, unless it is a revisit, the payload after the HTTP header of its block."""
+    page, first = fields.get("page-id"), fields.get("refers-to-page-id")
+    payload = None if fields["warc-type"] == "revisit" else block.partition(END.encode())[2]
+    return (fields["warc-record-id"], fields["warc-type"], fields.get("warc-target-uri"), page and int(page), first and int(first),
+            fields["warc-payload-digest"].removeprefix("sha256:"), payload)
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records of the gzip-compressed WARC files in a folder; revisits have no payload."""
     lines = spark.read.option("lineSep", END).option("pathGlobFilter", "*.gz").text(path)
