@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from datetime import datetime
 from decimal import Decimal
@@ -77,6 +78,14 @@ def strict_int(text):
     return v if -2 ** 31 <= v < 2 ** 31 else None
 
 
+def exact_float(value):
+    """A fraction rounded once; Infinity beyond the double range."""
+    try:
+        return float(value)
+    except OverflowError:
+        return math.inf if value > 0 else -math.inf
+
+
 def parse_time(text):
     if text is None:
         return None

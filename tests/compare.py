@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("source_rows", "row_versions", "keyed_rows", "csv_lines", "stream_lines",
-          "number_pairs", "gen_requests")
+          "number_pairs", "gen_requests", "source_deletes")
 
 
 def data_dir() -> str:

@@ -1,7 +1,9 @@
 """Jobs without reference SQL, checked against plain-Python versions of them."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from fractions import Fraction
 
 import duckdb
 import numpy as np
@@ -132,3 +134,122 @@ def test_exact_quartiles_with_ties_and_a_very_frequent_value(spark):
         return ordered[lo] + (h - lo) * (ordered[math.ceil(h)] - ordered[lo])
 
     assert (row.q25, row.q50, row.q75) == (cont(0.25), cont(0.5), cont(0.75))
+
+
+def outcome(value):
+    text = value[:-1] if value.endswith("\r") else value
+    fields = brute.split_csv(text)
+    checks = [("empty", text == ""), ("fields", len(fields) != 3), ("idxnr", brute.strict_int(fields[0]) is None),
+              ("countnr", len(fields) > 1 and brute.strict_int(fields[1]) is None),
+              ("timedesc", len(fields) > 2 and len(fields[2] or "") > 200), ("loaded", True)]
+    return next(name for name, found in checks if found)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_csv_load_report(spark, data_dir, scale):
+    numbers = defaultdict(list)
+    for file, line_no, value in table_rows(data_dir, scale, "csv_lines", "file_name, line_no, value"):
+        numbers[file, outcome(value)].append(line_no)
+    got = {(r.file_name, r.outcome): (r.lines, r.first_line) for r in ln.csv_load_report(spark, f"{data_dir}/{scale}").collect()}
+    assert got == {key: (len(lines), min(lines)) for key, lines in numbers.items()}
+
+
+def series_values(data_dir, scale):
+    values = defaultdict(list)
+    for series, *pair in table_rows(data_dir, scale, "number_pairs", "series, num1, num2"):
+        for column, value in zip(("num1", "num2"), pair):
+            values[series, column] += [] if value is None else [value]
+    return values
+
+
+def close(a, b, error):
+    return a == b or a is not None and b is not None and abs(a - b) <= error
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_sums_of_number_pairs(spark, data_dir, scale):
+    tables, values = f"{data_dir}/{scale}", series_values(data_dir, scale)
+    found = {(name, r.series, column): r[f"sum{column[-1]}"]
+             for name in ("sum_double", "sum_float", "sum_exact", "sum_decimal")
+             for r in getattr(nj, name)(spark, tables).collect() for column in ("num1", "num2")}
+    report = {(r.series, r.column, r.method): (r.total, r.error) for r in nj.float_sum_report(spark, tables).collect()}
+    assert len(report) == 4 * len(values)
+    for (series, column), xs in values.items():
+        exact = brute.exact_float(sum(map(Fraction, xs))) if xs else None
+        assert found["sum_exact", series, column] == report[series, column, "exact"][0] == exact
+        if series != "wide" and xs:
+            singles = [float(np.float32(x)) for x in xs]
+            bound = len(xs) * 2.0**-53 * sum(map(abs, xs)) * 1.01
+            for method, want, error in (("double", exact, bound), ("float", math.fsum(singles), bound), ("decimal", exact, 1e-10 * len(xs))):
+                total = found[f"sum_{method}", series, column]
+                assert close(float(total), want, error)
+                assert close(report[series, column, method][0], want, error)
+                assert close(report[series, column, method][1], want - exact, error)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_float_statistics_report(spark, data_dir, scale):
+    values = series_values(data_dir, scale)
+    rows = nj.float_statistics_report(spark, f"{data_dir}/{scale}").collect()
+    assert {(r.series, r.column) for r in rows} == values.keys()
+    for r in rows:
+        xs = list(map(Fraction, values[r.series, r.column]))
+        n, total = len(xs), sum(xs)
+        assert r["count"] == n
+        assert r.mean_exact == (brute.exact_float(total / n) if n else None)
+        assert r.variance_exact == (brute.exact_float((sum(x * x for x in xs) - total * total / n) / (n - 1)) if n > 1 else None)
+        if n > 1 and max(map(abs, xs)) <= 1:
+            assert close(r.mean_double, r.mean_exact, 1e-12) and close(r.variance_double, r.variance_exact, 1e-12)
+
+
+def test_statistics_of_odd_values(spark, scratch):
+    rows = [("nan", math.nan, 1.0), ("nan", 1.0, math.inf), ("one", 2.0, None), ("same", 0.1, -1e308), ("same", 0.1, -1e308), ("same", 0.1, 1e-320)]
+    spark.createDataFrame(rows, "series string, num1 double, num2 double").write.parquet(f"{scratch}/number_pairs.parquet")
+    found = {(r.series, r.column): r for r in nj.float_statistics_report(spark, scratch).collect()}
+    assert math.isnan(found["nan", "num1"].mean_exact) and math.isnan(found["nan", "num2"].variance_exact)
+    assert found["one", "num1"][2:5] == (1, 2.0, None) and found["one", "num2"][2:] == (0, *[None] * 6)
+    assert found["same", "num1"][3:5] == (0.1, 0.0) and found["same", "num2"].variance_exact == math.inf
+
+
+def test_generated_rows_of_requests(spark, scratch):
+    requests = [(1, "keyed", 300, 5, None, datetime(2024, 3, 10, 1, 59, 59)), (2, "keyed", 0, 5, None, datetime(2024, 1, 1)),
+                (3, "constant", 50_000, None, 0.1, None), (4, "uniform", 100, 9, None, None), (5, "uniform", 0, 9, None, None)]
+    (spark.createDataFrame(requests, "request_id long, kind string, n long, seed long, value double, start_time timestamp_ntz")
+     .selectExpr("*", "cast(null as string) as prefix").write.parquet(f"{scratch}/gen_requests.parquet"))
+    rows = sorted(nj.keyed_test_csv(spark, scratch).collect(), key=lambda r: r.row_no)
+    assert [(r.request_id, r.row_no) for r in rows] == [(1, k) for k in range(300)]
+    times = [brute.parse_time(r.timedesc) for r in rows]
+    assert times == sorted(times) and times[0] >= requests[0][5]
+    for r in rows:
+        assert 0 <= r.idxnr <= 10**6 and 0 <= r.countnr <= 10**6 and r.line == f'{r.idxnr},{r.countnr},"{r.timedesc}"'
+    study = {(r.request_id, r.column, r.method): r.total for r in nj.generated_sum_study(spark, scratch).collect()}
+    assert {key[0] for key in study} == {3, 4} and len(study) == 16
+    assert study[3, "num1", "exact"] == study[3, "num2", "decimal"] == 5000.0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_initial_load_over_nights(spark, data_dir, scale):
+    versions = table_rows(data_dir, scale, "row_versions", "id, updated_at")
+    start = datetime(2024, 1, 1)
+
+    def source_at(moment):
+        latest = {}
+        for key, time in versions:
+            if time <= moment:
+                latest[key] = max(time, latest.get(key, time))
+        return latest
+
+    planned = Counter(t.replace(minute=0, second=0, microsecond=0) for t in source_at(start).values())
+    range_of, before = {}, 0
+    for slot in sorted(planned):
+        range_of[slot] = 4 * before // sum(planned.values())
+        before += planned[slot]
+    expected = set()
+    for run in range(16):
+        mark = max((t for _, t, _ in expected), default=datetime.min)
+        for key, time in source_at(start + timedelta(days=run)).items():
+            slot = time.replace(minute=0, second=0, microsecond=0)
+            if (time <= start and range_of[slot] == run) if run < 4 else time > mark:
+                expected.add((key, time, run))
+    got = [tuple(r) for r in h.initial_load_over_nights(spark, f"{data_dir}/{scale}").collect()]
+    assert len(got) == len(expected) and set(got) == expected

@@ -136,3 +136,10 @@ def test_time_text_without_session_time_zone(spark):
     assert [r[0] for r in times.select(format_time_text("t")).collect()] == texts
     broken = spark.createDataFrame([(texts[0] + end,) for end in ("\n", "\r\n", " ")], "t string")
     assert {r[0] for r in broken.select(parse_time_text("t")).collect()} == {None}
+
+
+def test_lines_of_white_space_are_csv_rows(spark, scratch):
+    path = f"{scratch}/blank.csv"
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write('a,"b,c"\r\n  \n\n\t\n')
+    assert [tuple(r) for r in src.csv_scan(spark, path).collect()] == [("a", "b,c"), ("  ", None), ("\t", None)]

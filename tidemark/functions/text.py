@@ -44,7 +44,7 @@ def col_of(c) -> Column:
 
 def strip_line_end(c) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(col_of(c), "\r$", "")
+    return F.regexp_replace(col_of(c), r"\r\z", "")
 
 
 def first_field(c, sep: str = ",") -> Column:
@@ -66,15 +66,15 @@ def number_text_below(c, limit: int) -> Column:
     """For text already known to be an ASCII decimal: is its value below ``limit``?
 
     Compared on the digits, so any length and any fraction is exact.
-    ``limit`` must be a positive integer.
     """
-    if not isinstance(limit, int) or limit <= 0:
-        raise ValueError("limit must be a positive integer")
-    text = col_of(c)
+    text, size = col_of(c), abs(limit)
     digits = F.regexp_extract(text, r"^[+-]?0*([0-9]*)", 1)
-    small = F.length(digits) <= len(str(limit))
+    small = F.length(digits) <= len(str(size))
     whole = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("long"))
-    return text.startswith("-") | (small & (whole < F.lit(limit)))
+    if limit > 0:
+        return text.startswith("-") | (small & (whole < F.lit(size)))
+    above = (whole > F.lit(size)) | ((whole == F.lit(size)) & text.rlike(r"\.[0-9]*[1-9]"))
+    return text.startswith("-") & (~small | above)
 
 
 def strict_int(c, bits: int = 32) -> Column:

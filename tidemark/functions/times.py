@@ -42,6 +42,13 @@ def hour_slot(c) -> Column:
                                 F.lit(0), F.lit(0))
 
 
+def minute_slot(c) -> Column:
+    """The start of the minute holding a zoneless time."""
+    ts = col_of(c)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.minute(ts), F.lit(0))
+
+
 def add_micros(c, micros) -> Column:
     """A zoneless time moved forward by a number of microseconds."""
     return F.timestamp_add("MICROSECOND", col_of(micros), col_of(c))

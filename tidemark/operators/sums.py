@@ -60,7 +60,7 @@ def sum_decimal(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
     return df.groupBy(*keys).agg(*aggs)
 
 
-def _band_columns(x: Column) -> tuple[Column, Column]:
+def band_columns(x: Column) -> tuple[Column, Column]:
     """(e, q) with x == q * 2**e exactly, for finite non-zero x; NULL otherwise."""
     ax = F.abs(x)
     finite = x.isNotNull() & ~F.isnan(x) & (ax != F.lit(float("inf"))) & (x != F.lit(0.0))
@@ -74,7 +74,7 @@ def _band_columns(x: Column) -> tuple[Column, Column]:
     return F.when(finite, e), F.when(finite, q)
 
 
-def _long_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def long_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """(keys..., column, x): one row per input row and column, NULLs kept."""
     values = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in columns])
     return values.unpivot(list(keys), list(columns), "column", "x")
@@ -83,7 +83,7 @@ def _long_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) ->
 def _band_totals(long: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group and exponent band: the exact integer total and the other sums."""
     x = F.col("x")
-    e, q = _band_columns(x)
+    e, q = band_columns(x)
     dec = as_decimal(x)
     return (long.withColumn("_e", e).withColumn("_q", q).withColumn("_dec", dec)
             .groupBy(*group, "_e")
@@ -202,7 +202,7 @@ def _restore_nan(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df
 
 
-def _group_schema(df: DataFrame, group: Sequence[str]) -> str:
+def group_schema(df: DataFrame, group: Sequence[str]) -> str:
     return ", ".join(f"`{g}` {df.schema[g].dataType.simpleString()}" for g in group)
 
 
@@ -214,9 +214,9 @@ def sum_exact(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -
     One row per key with one double column per input column.
     """
     group = [*keys, "column"]
-    long = _long_values(df, columns, keys)
+    long = long_values(df, columns, keys)
     bands = _band_totals(long, group)
-    schema = f"{_group_schema(long, group)}, total double, total_nan boolean"
+    schema = f"{group_schema(long, group)}, total double, total_nan boolean"
     merged = _restore_nan(
         bands.groupBy(*group).applyInPandas(_merge_group(group, False), schema), ["total"])
     return (merged.groupBy(*keys).pivot("column", list(columns)).agg(F.first("total"))
@@ -230,9 +230,9 @@ def sum_error_report(df: DataFrame, columns: Sequence[str], keys: Sequence[str]
     partial sums per exponent band, merged per group in one small step.
     """
     group = [*keys, "column"]
-    long = _long_values(df, columns, keys)
+    long = long_values(df, columns, keys)
     bands = _band_totals(long, group)
-    schema = (f"{_group_schema(long, group)}, method string, total double, total_nan boolean, "
+    schema = (f"{group_schema(long, group)}, method string, total double, total_nan boolean, "
               "error double, error_nan boolean")
     merged = bands.groupBy(*group).applyInPandas(_merge_group(group, True), schema)
     return _restore_nan(merged, ["total", "error"])

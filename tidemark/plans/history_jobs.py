@@ -279,7 +279,47 @@ def pending_delta_profile(spark: SparkSession, tables: str, now: datetime = NOW)
     return loads.pending_delta_profile(source(spark, tables), history(spark, tables), now, "id", TS)
 
 
+def version_timeline(spark: SparkSession, tables: str) -> DataFrame:
+    """From when to when each version in the history was valid."""
+    return loads.version_timeline(history(spark, tables), ["payload", "ref_id"], "id", TS)
+
+
+def history_resync(spark: SparkSession, tables: str, now: datetime = NOW) -> DataFrame:
+    """Late, new and deleted rows that the history lacks, appended as one batch."""
+    added = loads.resync(spark, source(spark, tables), history(spark, tables), table(spark, tables, "source_deletes"),
+                         fresh_path(spark, "resync"), now)
+    return added.select("id", "op", "changed_at", "payload", "ref_id")
+
+
+def initial_load_over_nights(spark: SparkSession, tables: str, start: datetime = datetime(2024, 1, 1), batches: int = 4,
+                             runs: int = 16) -> DataFrame:
+    """An initial load over four nights, then daily deltas, while the source changes as row_versions tells."""
+    target, versions = fresh_path(spark, "nights"), history(spark, tables)
+    loads.load_over_runs(spark, lambda moment: loads.as_of(versions, moment), target, TS, start, batches, runs, delta_partitions=1)
+    day = F.datediff(F.to_date(F.substring(F.col("batch").cast("string"), 1, 8), "yyyyMMdd"), F.lit(start.date()))
+    return loads.loaded(versions.select("id", TS), target).select(
+        "id", TS, F.when(F.col("load") == loads.INITIAL, F.col("batch")).otherwise(day).cast("int").alias("run"))
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views by name.
+VERSION_TIMELINE_SQL = """
+WITH versions AS (SELECT DISTINCT id, payload, ref_id, updated_at FROM row_versions),
+times AS (SELECT id, updated_at, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to
+          FROM (SELECT DISTINCT id, updated_at FROM versions))
+SELECT id, payload, ref_id, updated_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM versions JOIN times USING (id, updated_at)
+"""
+ROWS_MISSING_FROM_HISTORY_SQL = """
+WITH marked AS (SELECT id, deleted_at FROM source_deletes WHERE deleted_at <= TIMESTAMP '2024-01-16')
+SELECT id, 'delete' AS op, coalesce(deleted_at, TIMESTAMP '2024-01-16') AS changed_at,
+       CAST(NULL AS VARCHAR) AS payload, CAST(NULL AS BIGINT) AS ref_id
+FROM (SELECT DISTINCT id FROM row_versions) LEFT JOIN marked USING (id)
+WHERE deleted_at IS NOT NULL OR id NOT IN (SELECT id FROM source_rows)
+UNION ALL
+SELECT id, 'upsert', updated_at, payload, ref_id FROM source_rows s
+WHERE updated_at <= TIMESTAMP '2024-01-16' AND id NOT IN (SELECT id FROM marked)
+  AND NOT EXISTS (SELECT 1 FROM row_versions v WHERE v.id = s.id AND v.updated_at = s.updated_at)
+"""
 CUTOFF_SQL = "TIMESTAMP '2024-01-15 00:00:00'"
 NOW_SQL = "TIMESTAMP '2024-01-16 00:00:00'"
 LOADED_MARK_SQL = "SELECT max(updated_at) AS mark FROM row_versions"

@@ -12,8 +12,8 @@ Only batch bounds and the mark come back to the driver; all rows stay in Spark.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -244,6 +244,11 @@ def delta_load(spark: SparkSession, source: DataFrame, target: str, ts: str, now
     rows = delta_rows(source, ts, mark, now).select(*(columns or source.columns))
     if partitions:
         rows = rows.repartition(partitions)
+    return published(spark, rows, target, now)
+
+
+def published(spark: SparkSession, rows: DataFrame, target: str, now: datetime) -> DataFrame:
+    """Appends rows to a history as one delta batch, all at once, and returns just these rows."""
     batch = now.strftime("%Y%m%d%H%M%S")
     staging = f"{target.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(staging)
@@ -285,24 +290,25 @@ def audit_history(source: DataFrame, history: DataFrame, key: str = "id", ts: st
     row whose batch columns are NULL: rows lost between batches. Spans of one
     history should not overlap; a row in two spans is counted in both.
 
-    Source rows reach their spans through an equi-join on the clock hour (a
-    span is listed once per hour it touches), not a range join. Both sides
-    then meet in one partial aggregation per version, so no join compares
-    rows, and a hot key or hot hour costs one partial row per task.
+    Source rows reach their spans through an equi-join on the clock hour, not a
+    range join. A span is listed once per hour that occurs in the source, so one
+    far-off time adds only a row per year. Both sides then meet in one partial
+    aggregation per version, so no join compares rows, and a hot key or hot hour
+    costs one partial row per task.
     """
     batch_cols = list(batch_cols)
     mark = mark_of(history, ts)
     spans = history.filter(F.col(ts).isNotNull()).groupBy(*batch_cols).agg(
         F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-    span_hours = spans.withColumn(
-        "_slot", F.explode(F.sequence(hour_slot(F.col("_lo")), hour_slot(F.col("_hi")),
-                                      F.expr("INTERVAL 1 HOUR"))))
     src = source.select(key, ts)
     if mark is None:
         src = src.filter(F.lit(False))
     else:
         src = src.filter(F.col(ts) <= _ts_lit(mark))
     src = src.withColumn("_slot", hour_slot(F.col(ts)))
+    span_years = spans.withColumn("_year", F.explode(F.sequence(F.year("_lo"), F.year("_hi"))))
+    span_hours = (src.select("_slot").distinct().withColumn("_year", F.year("_slot")).join(span_years, "_year")
+                  .filter(F.col("_slot").between(hour_slot(F.col("_lo")), hour_slot(F.col("_hi")))))
     hours = span_hours.select(*[F.col(c).alias(f"_s_{c}") for c in batch_cols],
                               "_lo", "_hi", "_slot")
     placed = src.join(hours, (src["_slot"] == hours["_slot"]) & (src[ts] >= hours["_lo"])
@@ -347,6 +353,76 @@ def pending_delta_profile(source: DataFrame, history: DataFrame, now: datetime,
         F.count(F.when(F.col("_known"), F.col(key))).alias("known_ids"))
 
 
+def as_of(history: DataFrame, moment: datetime, key: str = "id", ts: str = "updated_at") -> DataFrame:
+    """What the source held at a moment: each key with its latest time up to then."""
+    return history.filter(F.col(ts) <= _ts_lit(moment)).groupBy(key).agg(F.max(ts).alias(ts))
+
+
+def load_over_runs(spark: SparkSession, source_at: Callable[[datetime], DataFrame], target: str, ts: str,
+                   start: datetime, batches: int, runs: int, delta_partitions: int) -> None:
+    """An initial load of one batch a day while the source changes, then daily deltas.
+
+    Run r happens ``r`` days after ``start``, which is also the cutoff. The first run
+    plans all ranges and stores them with the history. Deltas begin once all
+    batches are in, so their mark covers the whole initial load.
+    """
+    for run in range(runs):
+        moment = start + timedelta(days=run)
+        if run < batches:
+            if run == 0:
+                fixed_ranges(source_at(start), target, ts, start, batches)
+            range_batch_load(source_at(moment), target, ts, start, run, batches)
+        else:
+            delta_load(spark, source_at(moment), target, ts, moment, partitions=delta_partitions)
+
+
+def version_timeline(history: DataFrame, columns: Sequence[str], key: str = "id", ts: str = "updated_at") -> DataFrame:
+    """From when to when each distinct version of a key was valid, to read the table as of any moment.
+
+    A version ends at the key's next later time; versions of one time share their
+    end. Walking back in time, the last change of time seen is that end, so one
+    sort per key serves all, without a self-join.
+    """
+    back = Window.partitionBy(key).orderBy(F.desc(ts))
+    later = F.lag(ts).over(back)
+    return (history.select(key, *columns, ts).distinct()
+            .withColumn("_later", later).withColumn("_change", F.when(F.col("_later") != F.col(ts), F.col("_later")))
+            .withColumn("valid_to", F.last("_change", ignorenulls=True).over(back))
+            .select(key, *columns, F.col(ts).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")))
+
+
+RESYNC_SCHEMA = "id bigint, op string, changed_at timestamp_ntz, payload string, ref_id bigint, load string, batch bigint"
+
+
+def resync_rows(source: DataFrame, history: DataFrame, deletes: DataFrame, appended: DataFrame, now: datetime) -> DataFrame:
+    """What a loaded history lacks: versions of any age, and deletions.
+
+    ``deletes`` marks deleted ids from ``deleted_at`` on; an id that left the source
+    counts as deleted now. ``appended`` are the rows of earlier runs, whose
+    versions and deletions are not repeated.
+    """
+    marked = (deletes.filter(F.col("deleted_at") <= _ts_lit(now)).groupBy("id").agg(F.min("deleted_at").alias("deleted_at")))
+    versions = (history.select("id", "updated_at")
+                .unionByName(appended.filter("op = 'upsert'").select("id", F.col("changed_at").alias("updated_at"))).distinct())
+    gone = appended.groupBy("id").agg(F.max_by("op", "batch").alias("op")).filter("op = 'delete'")
+    present = source.select("id", F.lit(True).alias("present"))
+    removed = (versions.select("id").distinct().join(gone, "id", "left_anti").join(marked, "id", "left").join(present, "id", "left")
+               .filter("deleted_at is not null or present is null")
+               .select("id", F.lit("delete").alias("op"), F.coalesce("deleted_at", _ts_lit(now)).alias("changed_at"),
+                       F.lit(None).cast("string").alias("payload"), F.lit(None).cast("bigint").alias("ref_id")))
+    changed = (source.filter(F.col("updated_at") <= _ts_lit(now)).join(marked, "id", "left_anti")
+               .join(versions, ["id", "updated_at"], "left_anti")
+               .select("id", F.lit("upsert").alias("op"), F.col("updated_at").alias("changed_at"), "payload", "ref_id"))
+    return removed.unionByName(changed)
+
+
+def resync(spark: SparkSession, source: DataFrame, history: DataFrame, deletes: DataFrame, target: str, now: datetime) -> DataFrame:
+    """Appends ``resync_rows`` to ``target`` as one batch and returns them; a second run finds nothing."""
+    earlier = read_history(spark, target)
+    appended = earlier if earlier is not None else spark.createDataFrame([], RESYNC_SCHEMA)
+    return published(spark, resync_rows(source, history, deletes, appended, now), target, now)
+
+
 def current_state(history: DataFrame, key: str = "id", ts: str = "updated_at",
                   name: str = "max_date") -> DataFrame:
     """Per key, the versions with the latest time (ties and repeated rows kept)."""

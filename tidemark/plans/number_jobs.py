@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import sums
+from tidemark.operators.moments import moment_error_report
 from tidemark.operators.transforms import apply_schema
 from tidemark.plans.tables import table
 from tidemark.session import fresh_path
 from tidemark.sources import generate
 
 PAIR_COLUMNS = ("num1", "num2")
-STUDY_REQUESTS = (303, 505)
 
 
 def pairs(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,16 +91,15 @@ def keyed_test_csv(spark: SparkSession, tables: str) -> DataFrame:
     return rows
 
 
-def generated_sum_study(spark: SparkSession, tables: str,
-                        study: Sequence[int] = STUDY_REQUESTS) -> DataFrame:
-    """The summation study over the generated uniform and constant pair sets.
+def float_statistics_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean and variance of num1 and num2 per series: exact, in double arithmetic, and the error."""
+    return moment_error_report(pairs(spark, tables), PAIR_COLUMNS, ["series"])
 
-    ``study`` names the requests that make up the study (by default the
-    500,000-row uniform and constant sets).
-    """
-    chosen = table(spark, tables, "gen_requests").filter(F.col("request_id").isin(list(study)))
-    data = (generate.uniform_pairs(chosen.filter(F.col("kind") == "uniform"))
-            .unionByName(generate.constant_pairs(chosen.filter(F.col("kind") == "constant"))))
+
+def generated_sum_study(spark: SparkSession, tables: str) -> DataFrame:
+    """The summation study over all generated uniform and constant pair sets."""
+    data = (generate.uniform_pairs(requests(spark, tables, "uniform"))
+            .unionByName(generate.constant_pairs(requests(spark, tables, "constant"))))
     return sums.sum_error_report(data, PAIR_COLUMNS, ["request_id"])
 
 

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from tidemark.operators.records import keyed_records
 from tidemark.sinks.files import csv_sink, parquet_sink, snapshot_path
-from tidemark.sources.files import csv_scan
+from tidemark.sources.files import text_scan
 from tidemark.sources.jdbc import jdbc_range_export_rows, jdbc_range_scan
 
 
@@ -27,10 +27,16 @@ def jdbc_append(df: DataFrame, conn: dict, table: str, batchsize: int = 1000,
     writer.save()
 
 
-def csv_to_jdbc(spark: SparkSession, path: str, schema: StructType | str, conn: dict,
-                table: str, column_types: str | None = None) -> None:
-    """Reads headerless CSV under a schema and appends it to a typed table."""
-    jdbc_append(csv_scan(spark, path, schema=schema), conn, table, column_types=column_types)
+def csv_to_jdbc(spark: SparkSession, path: str, conn: dict, table: str, quarantine: str,
+                column_types: str = "timedesc VARCHAR(200)") -> None:
+    """Appends keyed records of headerless CSV files to a typed table.
+
+    Lines that are no valid record are written to the folder ``quarantine``
+    with their reason and don't stop the load.
+    """
+    valid, bad = keyed_records(text_scan(spark, path))
+    parquet_sink(bad, quarantine, mode="errorifexists")
+    jdbc_append(valid.select("idxnr", "countnr", "timedesc"), conn, table, column_types=column_types)
 
 
 def jdbc_to_parquet(spark: SparkSession, conn: dict, table: str, prefix: str, run_time: datetime,

@@ -25,7 +25,8 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",", header: bool = Fals
     take its names and types; a value that does not fit its type is NULL (the
     row is kept). ``multi_line`` is needed for values holding line breaks. Records
     then end with ``\\n`` only, so that ``\\r`` and ``\\r\\n`` in values stay as they are.
-    With a typed schema, comparisons on its columns reach the scan as filters.
+    Files without such values and without a header are parsed line by line: Spark's
+    CSV file reader would drop lines of white space only.
     """
     options = dict(CSV_READ_OPTIONS, sep=sep, header=str(header).lower(),
                    multiLine=str(multi_line).lower())
@@ -36,7 +37,16 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",", header: bool = Fals
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "false")
-    return reader.csv(path)
+    if multi_line or header:
+        return reader.csv(path)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    fields = (schema or reader.csv(path).schema).fields
+    lines = text_scan(spark, path)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields if schema or f.name not in lines.columns)
+    return (lines.filter(F.col("value") != "")
+            .select(F.from_csv("value", ddl, dict(CSV_READ_OPTIONS, sep=sep)).alias("_record"), *lines.drop("value").columns)
+            .select("_record.*", *lines.drop("value").columns))
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:

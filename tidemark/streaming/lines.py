@@ -3,15 +3,20 @@
 Sources are replayable (a folder of text files, or a socket for ad-hoc use);
 sinks are the exactly-once file sink, whose metadata log makes a restart from
 the checkpoint add nothing twice. No state, watermark or window is needed:
-every operator here is a per-line map or filter.
+lines are mapped or filtered one by one, or reduced per micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tidemark.functions.text import strict_int
+from tidemark.functions.times import minute_slot
 from tidemark.operators.transforms import filter_lines
 
 
@@ -94,6 +99,82 @@ def stream_copy(lines: DataFrame, path: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
+def stream_rows(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """An unbounded stream of rows from a folder of Parquet files, oldest file first."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
+
+
+def stream_reduced(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+                   trigger: str | None = "1 second", rejected: Column | None = None) -> StreamingQuery:
+    """Keeps each micro-batch's rows reduced to one per group, in a folder of its own.
+
+    Reducing all folders once more gives the table so far (see the readers below),
+    complete after every micro-batch and the same however the stream is cut. A
+    repeated batch replaces its folder. Nothing waits in memory for late rows.
+    Rows for which ``rejected`` holds are set aside unchanged under ``<path>/rejected``.
+    """
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        good = batch
+        if rejected is not None:
+            good = batch.filter(~rejected)
+            batch.filter(rejected).write.mode("overwrite").parquet(f"{path}/rejected/batch_id={batch_id}")
+        reduce(good).write.mode("overwrite").parquet(f"{path}/table/batch_id={batch_id}")
+
+    return _trigger(rows.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint), trigger).start()
+
+
+def pair_fields(value: str = "value") -> tuple[Column, Column]:
+    """The two 32-bit integers of a line that is nothing else than these and a comma; else a NULL."""
+    fields = F.split(value, ",", -1)
+    return F.when(F.size(fields) == 2, strict_int(fields[0])), strict_int(F.get(fields, 1))
+
+
+def latest_per_key(rows: DataFrame) -> DataFrame:
+    """Per idxnr the record that arrived last, by arrived_at and then seq."""
+    record = F.max(F.struct("arrived_at", "seq", "countnr")).alias("r")
+    return rows.groupBy("idxnr").agg(record).select("idxnr", "r.countnr", "r.arrived_at", "r.seq")
+
+
+def stream_latest_per_key(lines: DataFrame, path: str, checkpoint: str, trigger: str | None = "1 second") -> StreamingQuery:
+    """Keeps the latest record of each key; late lines never replace newer ones."""
+    key, count = pair_fields()
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        return latest_per_key(batch.select(key.alias("idxnr"), count.alias("countnr"), "arrived_at", "seq"))
+
+    return stream_reduced(lines, reduce, path, checkpoint, trigger, rejected=key.isNull() | count.isNull())
+
+
+def read_latest_per_key(spark: SparkSession, path: str) -> DataFrame:
+    """The keyed table so far."""
+    return latest_per_key(spark.read.parquet(f"{path}/table"))
+
+
+def stream_minute_counts(lines: DataFrame, path: str, checkpoint: str, trigger: str | None = "1 second") -> StreamingQuery:
+    """Counts lines, blank lines and characters per source and minute of arrival."""
+    def reduce(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("source", minute_slot("arrived_at").alias("minute")).agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(F.trim("value") == "").alias("blank_lines"),
+            F.sum(F.length("value")).alias("characters"))
+
+    return stream_reduced(lines, reduce, path, checkpoint, trigger)
+
+
+def read_minute_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts so far."""
+    return (spark.read.parquet(f"{path}/table").groupBy("source", "minute")
+            .agg(*(F.sum(name).alias(name) for name in ("lines", "blank_lines", "characters"))))
+
+
+def stop_when_caught_up(query: StreamingQuery) -> None:
+    """Lets a timed query read everything that has arrived, then stops it."""
+    query.processAllAvailable()
+    query.stop()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Waits for a query started with an ``availableNow`` trigger; raises its error, if any."""
     query.awaitTermination()
