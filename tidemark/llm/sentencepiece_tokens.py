@@ -17,10 +17,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources.files import read_table
 
@@ -146,16 +147,18 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     docs.sparkSession.sparkContext.addFile(model_file)
     name = os.path.basename(model_file)
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(sentencepiece.SentencePieceProcessor(model_file=SparkFiles.get(name)))
         for batch in batches:
-            for start in range(0, len(batch), TEXTS):
-                part = batch.iloc[start:start + TEXTS]
-                ids = lattice.encode(part["text"].fillna("").tolist())
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "token_ids": ids, "n_tokens": [len(x) for x in ids],
-                                    "text": [lattice.decode(x) for x in ids]})
-
-    return docs.select("doc_id", "text").mapInPandas(encoded, "doc_id long, token_ids array<int>, n_tokens long, text string")
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                ids = lattice.encode([text or "" for text in part["text"].to_pylist()])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array([len(x) for x in ids], pa.int64()),
+                     pa.array([lattice.decode(x) for x in ids], pa.string())], ["doc_id", "token_ids", "n_tokens", "text"])
+
+    return (docs.select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(encoded, "doc_id long, token_ids array<int>, n_tokens long, text string"))
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

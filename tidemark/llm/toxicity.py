@@ -12,7 +12,7 @@ import re
 from array import array
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ LEAST_DOCUMENTS = 4
 BEGINNINGS = (3, 5)
 STEPS, RATE, SHRINK = 120, 0.1, 3e-4
 
+OFFENDING = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 SENTENCE = re.compile(r"[^\s.!?][^.!?\n]*(?:[.!?]+(?!\S)|[.!?]*)")
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -117,12 +118,14 @@ def toxicity_of(text: Column, model: SentenceModel, spark: SparkSession) -> Colu
     """A struct of a text's score and its offending sentences (start, end, score; code points)."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("score double, offending array<struct<start: int, end: int, score: double>>")
-    def judged(texts: pd.Series) -> pd.DataFrame:
-        found = [shared.value.sentences(text or "") for text in texts]
-        return pd.DataFrame({
-            "score": [noisy_or([p for _, _, p in x]) for x in found],
-            "offending": [[{"start": a, "end": b, "score": float(p)} for a, b, p in x if p >= 0.5] for x in found]})
+    @F.arrow_udf("score double, offending array<struct<start: int, end: int, score: double>>")
+    def judged(texts: pa.Array) -> pa.Array:
+        scores, offending = [], []
+        for text in texts:  # one at a time: a batch may hold many long texts
+            found = shared.value.sentences(text.as_py() or "")
+            scores.append(noisy_or([p for _, _, p in found]))
+            offending.append([{"start": a, "end": b, "score": float(p)} for a, b, p in found if p >= 0.5])
+        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(offending, OFFENDING)], ["score", "offending"])
 
     return judged(text)
 
