@@ -14,12 +14,14 @@ STAT_COLUMNS = ("count", "mean", "stddev", "min", "max")
 
 
 def _long_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All values as (column, x), with one NULL more per column, so that empty tables have every column too."""
     values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    return values.unpivot([], list(columns), "column", "x")
+    nothing = df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(c) for c in columns])
+    return values.union(nothing).unpivot([], list(columns), "column", "x")
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: count, mean, stddev_samp, min, max over non-NULL values.
+    """One row per column, also of an empty table: count, mean, stddev_samp, min, max over non-NULL values.
 
     One pass; the unpivot is narrow and the grouped aggregate partial.
     """
