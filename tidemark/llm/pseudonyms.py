@@ -12,7 +12,9 @@ import re
 import secrets
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import lru_cache
 from hashlib import blake2b
+from unicodedata import category
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +28,12 @@ DIGITS = "0123456789"
 ALPHABETS = (DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ")
 ALPHABET_OF = {c: alphabet for alphabet in ALPHABETS for c in alphabet}
+#: Characters of names beyond letters and digits: accents and vowel signs of their own.
+MARKS = "\u0300-\u036f\u0591-\u05c7\u064b-\u065f\u0900-\u0e4e"
 
-PERSONAL = re.compile(r"""
-    (?<![\w.%+-])(?P<email>[\w.%+-]{1,64})(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
+PERSONAL = re.compile(rf"""
+    (?<![\w.%+{MARKS}-])(?P<email>[\w.%+{MARKS}-]{{1,64}})(?=@[\w{MARKS}-]+(?:\.[\w{MARKS}-]+)+)
+""" r"""
   | (?<![\w.])(?P<address>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\w|\.[0-9])
   | (?<![\w-])(?P<iso_date>[0-9]{4}-[0-9][0-9]-[0-9][0-9])(?![\w-])
   | (?<![\w./])(?P<date>[0-9][0-9](?P<mark>[./])[0-9][0-9](?P=mark)[0-9]{4})(?!\w|[./][0-9])
@@ -58,9 +63,23 @@ class Permutation:
         return value
 
 
+@lru_cache(100_000)
+def alphabet_of(c: str) -> str:
+    """The characters that may stand for ``c``: of the same kind, case and script; none for punctuation.
+
+    Beyond Latin-1 these are the ones of the same category in its run of 256 characters (digits: 16).
+    """
+    kind = category(c)
+    if c in ALPHABET_OF or c.isascii() or kind[0] not in "LMN":
+        return ALPHABET_OF.get(c, "")
+    size = 16 if kind == "Nd" else 256
+    start = ord(c) - ord(c) % size
+    return "".join(x for x in map(chr, range(max(start, 128), start + size)) if category(x) == kind and x not in ALPHABET_OF)
+
+
 def permuted_characters(text: str, permute: Permutation, kind: str) -> str:
     """Permutes letters and digits among texts with the same classes at the same places."""
-    alphabets = [ALPHABET_OF.get(c) for c in text]
+    alphabets = [alphabet_of(c) for c in text]
     value, size = 0, 1
     for c, alphabet in zip(text, alphabets):
         if alphabet:
@@ -134,21 +153,21 @@ REPLACEMENTS: dict[str, Callable[[str, Permutation], str | None]] = {
 
 
 def replace_personal(text: str, permute: Permutation) -> tuple[str, int]:
-    """The text with pseudonyms, and their number. Impossible dates and addresses stay as they are."""
+    """The text with pseudonyms, and the number of changed values. Impossible dates and addresses stay as they are."""
     count = 0
 
     def replaced(match: re.Match) -> str:
         nonlocal count
         kind = next(k for k in REPLACEMENTS if match[k] is not None)
         new = REPLACEMENTS[kind](match[0], permute)
-        count += new is not None
+        count += new not in (None, match[0])
         return match[0] if new is None else new
 
     return PERSONAL.sub(replaced, text), count
 
 
 def pseudonymous(docs: DataFrame, key: bytes) -> DataFrame:
-    """Every row's doc_id, its text with pseudonyms, and how many values were replaced.
+    """Every row's doc_id, its text with pseudonyms, and how many values were changed.
 
     Replaced are the names of e-mail addresses, IPv4 addresses, phone numbers, card and
     account numbers of 13 to 19 digits, and dates from 1900 to 2099. ``key`` (at most 64
