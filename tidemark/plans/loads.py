@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import hour_slot, ntz_lit
 from tidemark.operators.dedup import with_group_max
+from tidemark.session import file_system, path_exists
 
 INITIAL = "initial"
 # Hidden folder of the history with the time ranges of its initial batches.
@@ -90,7 +91,7 @@ def fixed_ranges(source: DataFrame, target: str, ts: str, cutoff: datetime, n: i
     gaps between them. An empty source has none, and nothing is stored.
     """
     spark, path = source.sparkSession, f"{target.rstrip('/')}/{RANGES}"
-    if _exists(spark, f"{path}/_SUCCESS"):
+    if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path).orderBy("batch").collect()
     found = balanced_ranges(source, ts, cutoff, n).orderBy("batch").collect()
     if not found:
@@ -191,21 +192,9 @@ def delta_rows(source: DataFrame, ts: str, mark: datetime | None, now: datetime)
     return source.filter(cond)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _hadoop_fs(spark, path)
-    return fs.exists(p)
-
-
 def read_history(spark: SparkSession, target: str) -> DataFrame | None:
     """The history folder, or None when it holds no rows' files yet."""
-    if not _exists(spark, target):
+    if not path_exists(spark, target):
         return None
     try:
         return spark.read.parquet(target)
@@ -259,7 +248,7 @@ def published(spark: SparkSession, rows: DataFrame, target: str, now: datetime)
         return (spark.createDataFrame([], schema).withColumn("load", F.lit(DELTA))
                 .withColumn("batch", F.lit(int(batch))))
     final_dir = f"{target.rstrip('/')}/load={DELTA}/batch={batch}"
-    fs, src, jvm = _hadoop_fs(spark, staging)
+    fs, src, jvm = file_system(spark, staging)
     dst = jvm.org.apache.hadoop.fs.Path(final_dir)
     if fs.exists(dst):
         # Same run time again: publish beside the earlier files of that batch.
@@ -274,7 +263,7 @@ def published(spark: SparkSession, rows: DataFrame, target: str, now: datetime)
 
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Removes a staging folder this job created in the same run."""
-    fs, p, _ = _hadoop_fs(spark, path)
+    fs, p, _ = file_system(spark, path)
     fs.delete(p, True)
 
 

@@ -67,6 +67,18 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, the path as an object of it, and the JVM."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found, jvm
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    store, found, _ = file_system(spark, path)
+    return store.exists(found)
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Materialises a DataFrame in the shared checkpoint folder and cuts its lineage.
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.text import strict_int
 from tidemark.functions.times import minute_slot
 from tidemark.operators.transforms import filter_lines
+from tidemark.session import file_system, path_exists
 
 
 def stream_lines(spark: SparkSession, path: str | None = None, host: str | None = None,
@@ -111,9 +112,10 @@ def stream_reduced(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], pa
                    trigger: str | None = "1 second", rejected: Column | None = None) -> StreamingQuery:
     """Keeps each micro-batch's rows reduced to one per group, in a folder of its own.
 
-    Reducing all folders once more gives the table so far (see the readers below),
+    Reducing all folders once more gives the table so far (``read_reduced``),
     complete after every micro-batch and the same however the stream is cut. A
     repeated batch replaces its folder. Nothing waits in memory for late rows.
+    ``merge_batches`` keeps the number of folders that readers open small.
     Rows for which ``rejected`` holds are set aside unchanged under ``<path>/rejected``.
     """
     def keep(batch: DataFrame, batch_id: int) -> None:
@@ -126,6 +128,41 @@ def stream_reduced(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], pa
     return _trigger(rows.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint), trigger).start()
 
 
+def _finished(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The completely written folders ``<name>=<number>`` in a folder, by number."""
+    store, path, _ = file_system(spark, folder)
+    found = [status.getPath() for status in store.listStatus(path)] if store.exists(path) else []
+    return {int(p.getName().partition("=")[2]): p.toString() for p in found
+            if "=" in p.getName() and path_exists(spark, f"{p.toString()}/_SUCCESS")}
+
+
+def valid_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folders that make up the table so far, by the last micro-batch in each: the newest merged one and all later ones."""
+    merged = _finished(spark, f"{path}/merged")
+    last = max(merged, default=-1)
+    later = {k: p for k, p in _finished(spark, f"{path}/table").items() if k > last}
+    return ({last: merged[last]} if merged else {}) | later
+
+
+def merge_batches(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Reduces the folders of finished micro-batches into one; may run at any time beside the stream.
+
+    The newest micro-batch stays apart, as a restart may repeat it. Readers change over
+    once the merged folder is complete. Folders that it replaces are no longer read and can
+    be deleted when no reader from before is left.
+    """
+    folders = valid_folders(spark, path)
+    finished = sorted(folders)[:-1]
+    if len(finished) > 1:
+        rows = spark.read.parquet(*(folders[k] for k in finished))
+        reduce(rows).write.mode("overwrite").parquet(f"{path}/merged/last_batch={finished[-1]}")
+
+
+def read_reduced(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table so far, from the folders of ``stream_reduced``."""
+    return reduce(spark.read.parquet(*valid_folders(spark, path).values()))
+
+
 def pair_fields(value: str = "value") -> tuple[Column, Column]:
     """The two 32-bit integers of a line that is nothing else than these and a comma; else a NULL."""
     fields = F.split(value, ",", -1)
@@ -150,7 +187,7 @@ def stream_latest_per_key(lines: DataFrame, path: str, checkpoint: str, trigger:
 
 def read_latest_per_key(spark: SparkSession, path: str) -> DataFrame:
     """The keyed table so far."""
-    return latest_per_key(spark.read.parquet(f"{path}/table"))
+    return read_reduced(spark, path, latest_per_key)
 
 
 def stream_minute_counts(lines: DataFrame, path: str, checkpoint: str, trigger: str | None = "1 second") -> StreamingQuery:
@@ -163,10 +200,14 @@ def stream_minute_counts(lines: DataFrame, path: str, checkpoint: str, trigger:
     return stream_reduced(lines, reduce, path, checkpoint, trigger)
 
 
+def added_counts(counts: DataFrame) -> DataFrame:
+    """Counts of several micro-batches as one row per source and minute."""
+    return counts.groupBy("source", "minute").agg(*(F.sum(name).alias(name) for name in ("lines", "blank_lines", "characters")))
+
+
 def read_minute_counts(spark: SparkSession, path: str) -> DataFrame:
     """The counts so far."""
-    return (spark.read.parquet(f"{path}/table").groupBy("source", "minute")
-            .agg(*(F.sum(name).alias(name) for name in ("lines", "blank_lines", "characters"))))
+    return read_reduced(spark, path, added_counts)
 
 
 def stop_when_caught_up(query: StreamingQuery) -> None:
