@@ -1,4 +1,6 @@
-from tidemark.llm.main_text import aligned, main_text
+import time
+
+from tidemark.llm.main_text import PageTree, aligned, main_text
 
 SCHEMA = "page_id long, url string, html string, host string, places string"
 
@@ -14,6 +16,23 @@ def test_template_goes_where_nothing_marks_the_content(spark):
     assert found == {k: f"Title {k}\nFirst part of {k} <b> end.\nSecond part {k}" for k in range(6)}
 
 
+def test_menu_and_footer_without_telling_names_are_learned(spark):
+    page = ("<div class=x><ul><li><a>Home</a><li><a>World</a></ul></div><div class=y><h1>Title {0}</h1><p>Story {0}</p><p>Always the same advice</p></div>"
+            "<div class=x><p>About us</p><p>Imprint</p></div>")
+    found = texts(spark, [(k, "https://plain.example/", page.format(k)) for k in range(5)] + [(9, "https://other.example/", page.format(9))])
+    assert found == {k: f"Title {k}\nStory {k}\nAlways the same advice" for k in range(5)} | {
+        9: "Home\nWorld\nTitle 9\nStory 9\nAlways the same advice\nAbout us\nImprint"}  # one page alone has no template
+
+
+def test_pages_with_many_siblings_are_aligned_quickly(spark):
+    rows = [(k, "https://long.example/", "<dl>" + f"<dt>word {k}</dt><dd>meaning {k}</dd>" * (5000 + k) + "</dl>") for k in range(3)]
+    trees = [PageTree(html) for _, _, html in rows[:2]]
+    start = time.process_time()
+    assert len(aligned(trees[0].elements, trees[1].elements)) == len(trees[0].elements) < 100
+    assert time.process_time() - start < 1
+    assert texts(spark, rows)[2].count("word 2\nmeaning 2") == 5002
+
+
 def test_marked_content_without_other_roles(spark):
     page = ("<nav>Menu {0}</nav><header>Site {0}</header><div class='ad'>Buy {0}</div><article><header><h1>Head {0}</h1></header><p>One {0}<p>Two"
             "<div class='share'>Share this</div><div class='note'>Read our other stories</div><form>Send {0}</form><script>x</script>"
