@@ -12,11 +12,13 @@ says which files count. A repeated task therefore leaves no document twice.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -38,25 +40,62 @@ TEXTS = 500
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 
 
+#: The parts that ``word_bpe_49k.json`` encodes on their own, for lower-case words of Latin-1 characters.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^\sa-zªµºß-öø-ÿ0-9²³¹¼½¾]+"
+
+
 class WordEncoder(dict):
-    """Ids of white-space-separated words as bytes; emptied when full.
+    """Ids of white-space-separated words, or of their parts, as bytes; emptied when full.
 
-    For tokenizers whose normaliser and pre-tokenizer never look across white space.
+    For tokenizers whose normaliser and pre-tokenizer never look across white space. ``parts``
+    is a pattern of the parts that the tokenizer cuts lower-case Latin-1 text into. It needs a
+    vocabulary with an ending for the last piece of a part: new parts are then encoded in one
+    text and told apart by that ending, which takes a fraction of the time.
     """
 
     MAX_WORDS = 400_000
 
-    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
-        self.tokenizer, self.dtype = tokenizer, dtype
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype, parts: str | None = None):
+        self.tokenizer, self.dtype, self.parts = tokenizer, dtype, parts and re.compile(parts)
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if parts:
+            ending = json.loads(tokenizer.to_str())["model"]["end_of_word_suffix"]
+            self.last = np.zeros(tokenizer.get_vocab_size(), bool)
+            self.last[[k for piece, k in tokenizer.get_vocab().items() if piece.endswith(ending)]] = True
+
+    def cut(self, text: str) -> tuple[list[str], bool]:
+        """The units of a text that are encoded on their own, and whether they are parts."""
+        latin = self.parts and len(text.encode("latin-1", "ignore")) == len(text)
+        if latin and not any(x in text for x in self.added):
+            return self.parts.findall(text.lower()), True
+        return [text] if NOT_SPACE.search(text) else text.split(), False
+
+    def learn_parts(self, parts: list[str]) -> None:
+        ids = np.array(self.tokenizer.encode(" ".join(parts), add_special_tokens=False).ids, self.dtype)
+        ends = ((np.flatnonzero(self.last[ids]) + 1) * self.dtype.itemsize).tolist()
+        if len(ends) != len(parts):
+            raise ValueError("the tokenizer cuts words into other parts than the given pattern")
+        data = ids.tobytes()
+        self.update(zip(parts, (data[start:end] for start, end in zip([0, *ends], ends))))
+
+    def learn_words(self, words: list[str]) -> None:
+        for word, coded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self[word] = np.array(coded.ids, self.dtype).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [[text] if NOT_SPACE.search(text) else text.split() for text in texts]
         if len(self) >= self.MAX_WORDS:
             self.clear()
-        new = list({word for words in split for word in words} - self.keys())
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(coded.ids, self.dtype).tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        units = [self.cut(text) for text in texts]
+        for learn, wanted in ((self.learn_parts, True), (self.learn_words, False)):
+            if new := {unit for found, parts in units if parts is wanted for unit in found} - self.keys():
+                learn(list(new))
+        return [b"".join(map(self.__getitem__, found)) for found, _ in units]
+
+
+@lru_cache(1)
+def encoder_of(file: str, dtype: str, parts: str | None) -> WordEncoder:
+    """One encoder per Python worker: Spark runs many tasks in it, and each finds the words of those before it."""
+    return WordEncoder(Tokenizer.from_file(file), np.dtype(dtype), parts)
 
 
 def store_of(uri: str) -> tuple[fs.FileSystem, str]:
@@ -75,12 +114,14 @@ def open_numbers(uri: str, dtype: str) -> np.ndarray:
         return np.frombuffer(file.read(), dtype)
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID,
+                      word_parts: str | None = None) -> DataFrame:
     """Encodes every row into files under ``folder`` and returns the table of documents.
 
     That table has doc_id, part, file (without its ending), place (in the part), n_ids
     and dtype. Each document ends with ``end_id``; NULL and empty texts have only that.
     Rows without doc_id come first, repeated rows are written each. Other columns are ignored.
+    ``word_parts`` makes encoding faster, see ``WordEncoder``.
     """
     dtype = "<u2" if Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16 else "<u4"
     docs.sparkSession.sparkContext.addFile(tokenizer_file)
@@ -95,7 +136,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         for batch in batches:
             for start in range(0, len(batch), TEXTS):
                 if encoder is None:
-                    encoder = WordEncoder(Tokenizer.from_file(SparkFiles.get(name)), np.dtype(dtype))
+                    encoder = encoder_of(SparkFiles.get(name), dtype, word_parts)
                     store.create_dir(os.path.dirname(path), recursive=True)
                     out = store.open_output_stream(path + ".ids")
                 rows, first = batch.iloc[start:start + TEXTS], len(offsets) - 1
@@ -140,4 +181,5 @@ def read_token_files(documents: DataFrame) -> DataFrame:
 def document_token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Writes all documents as token files and reads them back."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return read_token_files(write_token_files(read_table(spark, sf_dir, "documents"), tokenizer, fresh_path(spark, "token-files")))
+    docs = read_table(spark, sf_dir, "documents")
+    return read_token_files(write_token_files(docs, tokenizer, fresh_path(spark, "token-files"), word_parts=WORD_PARTS))
