@@ -279,6 +279,17 @@ def pending_delta_profile(spark: SparkSession, tables: str, now: datetime = NOW)
     return loads.pending_delta_profile(source(spark, tables), history(spark, tables), now, "id", TS)
 
 
+def daily_change_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The history as a feed of net changes per day, written with a folder for each day.
+
+    A consumer reads just the days it lacks. Days with very many changes are spread over several files.
+    """
+    changes = loads.daily_changes(history(spark, tables), ["payload", "ref_id"])
+    out = fresh_path(spark, "change_feed")
+    changes.hint("rebalance", "day").write.partitionBy("day").parquet(out)
+    return spark.read.schema(changes.schema).parquet(out).select(*changes.columns)
+
+
 def version_timeline(spark: SparkSession, tables: str) -> DataFrame:
     """From when to when each version in the history was valid."""
     return loads.version_timeline(history(spark, tables), ["payload", "ref_id"], "id", TS)
@@ -302,6 +313,17 @@ def initial_load_over_nights(spark: SparkSession, tables: str, start: datetime =
 
 
 # Reference SQL (DuckDB dialect) over the input tables registered as views by name.
+NET_CHANGES_PER_DAY_SQL = """
+WITH days AS (
+  SELECT id, CAST(updated_at AS DATE) AS day, payload, ref_id, updated_at FROM row_versions
+  QUALIFY row_number() OVER (PARTITION BY id, CAST(updated_at AS DATE) ORDER BY updated_at DESC, loaded_at DESC, batch_no DESC,
+                             payload DESC NULLS LAST, ref_id DESC NULLS LAST) = 1),
+compared AS (
+  SELECT *, row_number() OVER before = 1 AS first, lag(payload) OVER before AS old_payload, lag(ref_id) OVER before AS old_ref_id
+  FROM days WINDOW before AS (PARTITION BY id ORDER BY day))
+SELECT day, id, CASE WHEN first THEN 'insert' ELSE 'update' END AS op, payload, ref_id, updated_at, old_payload, old_ref_id
+FROM compared WHERE first OR payload IS DISTINCT FROM old_payload OR ref_id IS DISTINCT FROM old_ref_id
+"""
 VERSION_TIMELINE_SQL = """
 WITH versions AS (SELECT DISTINCT id, payload, ref_id, updated_at FROM row_versions),
 times AS (SELECT id, updated_at, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to

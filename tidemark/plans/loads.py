@@ -380,6 +380,26 @@ def version_timeline(history: DataFrame, columns: Sequence[str], key: str = "id"
             .select(key, *columns, F.col(ts).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")))
 
 
+def daily_changes(history: DataFrame, columns: Sequence[str], key: str = "id", ts: str = "updated_at",
+                  ties: Sequence[str] = ("loaded_at", "batch_no")) -> DataFrame:
+    """Per day the keys whose state at its end is new or differs from the day before, with values before and after.
+
+    A state is the version with the latest time; among several the greatest in ``ties`` and then
+    in ``columns``. Versions are first reduced to one per key and day, so a key takes part in the
+    comparison with at most one row a day, however often it changed.
+    """
+    state = F.max(F.struct(ts, *ties, *columns)).alias("new")
+    days = history.groupBy(key, F.to_date(ts).alias("day")).agg(state)
+    compared = days.withColumn("old", F.lag("new").over(Window.partitionBy(key).orderBy("day")))
+    same = F.lit(True)
+    for name in columns:
+        same = same & F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}"))
+    return (compared.where(F.col("old").isNull() | ~same)
+            .select("day", key, F.when(F.col("old").isNull(), "insert").otherwise("update").alias("op"),
+                    *[F.col(f"new.{name}").alias(name) for name in (*columns, ts)],
+                    *[F.col(f"old.{name}").alias(f"old_{name}") for name in columns]))
+
+
 RESYNC_SCHEMA = "id bigint, op string, changed_at timestamp_ntz, payload string, ref_id bigint, load string, batch bigint"
 
 
