@@ -290,6 +290,11 @@ def daily_change_feed(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema(changes.schema).parquet(out).select(*changes.columns)
 
 
+def delta_lookback_study(spark: SparkSession, tables: str) -> DataFrame:
+    """How much nightly deltas would miss and read again for lookbacks from none to three days."""
+    return loads.lookback_study(history(spark, tables), NOW, [0, 1, 6, 24, 48, 72])
+
+
 def version_timeline(spark: SparkSession, tables: str) -> DataFrame:
     """From when to when each version in the history was valid."""
     return loads.version_timeline(history(spark, tables), ["payload", "ref_id"], "id", TS)
@@ -489,3 +494,14 @@ SELECT day, CAST(sum(n) AS BIGINT) AS rows, count(id) AS ids,
        count(CASE WHEN known THEN id END) AS known_ids
 FROM per_id GROUP BY day
 """
+REPLAYED_DELTAS_PER_LOOKBACK_SQL = f"""
+WITH versions AS (SELECT id, updated_at, greatest(min(loaded_at), updated_at) AS seen FROM row_versions GROUP BY id, updated_at),
+nights AS (SELECT unnest(generate_series(date_trunc('day', (SELECT min(seen) FROM versions)), {NOW_SQL}, INTERVAL 1 DAY)) AS night),
+marks AS (SELECT night, max(updated_at) AS mark FROM nights LEFT JOIN versions ON seen <= night - INTERVAL 1 DAY GROUP BY night),
+lookbacks AS (SELECT unnest([0, 1, 6, 24, 48, 72]) AS hours),
+reads AS (SELECT hours, id, updated_at, count(*) FILTER (mark IS NULL OR updated_at > mark - to_hours(hours)) AS n
+          FROM versions JOIN marks ON seen <= night CROSS JOIN lookbacks GROUP BY ALL)
+SELECT CAST(hours AS INTEGER) AS lookback_hours, count(*) FILTER (n > 0) AS loaded, count(*) FILTER (n = 0) AS missed,
+       CAST(coalesce(sum(n), 0) AS BIGINT) - count(*) FILTER (n > 0) AS read_again
+FROM lookbacks LEFT JOIN reads USING (hours) GROUP BY hours
+"""

@@ -400,6 +400,42 @@ def daily_changes(history: DataFrame, columns: Sequence[str], key: str = "id", t
                     *[F.col(f"old.{name}").alias(f"old_{name}") for name in columns]))
 
 
+def lookback_study(history: DataFrame, now: datetime, hours: Sequence[int], key: str = "id", ts: str = "updated_at",
+                   loaded_at: str = "loaded_at") -> DataFrame:
+    """What nightly deltas would load, miss and read again if they reached back so many hours before their mark.
+
+    A version becomes visible at its first ``loaded_at``, or at its own time if that is later. Every
+    midnight up to ``now`` a delta reads what is visible and newer than the mark less the lookback.
+    The mark, the greatest time read before, is the same for every lookback and never falls. So a
+    version is read from its first midnight on until the mark has passed it by the lookback, and
+    counting midnights replaces the replay: versions meet one row per day, not one per run.
+    """
+    visible = history.groupBy(key, ts).agg(F.greatest(F.min(loaded_at), F.col(ts)).alias("_seen")).where(F.col("_seen") <= _ts_lit(now))
+    night = F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), "_seen")) + F.expr("interval 1 day")
+    versions = visible.groupBy(F.to_date(night).alias("_night"), ts).agg(F.count(F.lit(1)).alias("_n"))
+
+    last, order = F.to_date(_ts_lit(now)), Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    per_night = versions.groupBy(F.col("_night").alias("_day")).agg(F.max(ts).alias("_max"))
+    nights = (per_night.agg(F.min("_day").alias("_first")).where("_first is not null")
+              .select("_first", F.explode(F.sequence("_first", last)).alias("_day")).join(per_night, "_day", "left")
+              .select("_day", F.datediff("_day", "_first").alias("_k"), F.max("_max").over(order).alias("_mark")))
+    marks = nights.groupBy(F.to_date("_mark").alias("_day")).agg(F.collect_list("_mark").alias("_marks"), F.count(F.lit(1)).alias("_runs"))
+    span = nights.agg(F.min(F.to_date("_mark")).alias("_from")).where("_from is not null")
+    passed = (span.select(F.explode(F.sequence("_from", F.date_add(last, max(hours) // 24 + 1))).alias("_day")).join(marks, "_day", "left")
+              .select("_day", "_marks", (F.coalesce(F.sum("_runs").over(order), F.lit(0)) + 1).alias("_before")))
+
+    reach = F.timestamp_add("HOUR", F.col("lookback_hours"), F.col(ts))
+    runs = F.coalesce("_before", F.lit(1)) + F.coalesce(F.size(F.filter("_marks", lambda mark: mark < F.col("_reach"))), F.lit(0))
+    reads = (versions.join(nights.select(F.col("_day").alias("_night"), "_k"), "_night")
+             .withColumn("lookback_hours", F.explode(F.array(*map(F.lit, hours)))).withColumn("_reach", reach)
+             .withColumn("_day", F.to_date("_reach")).join(passed, "_day", "left")
+             .select("lookback_hours", "_n", F.greatest(runs - F.col("_k"), F.lit(0)).alias("_reads")))
+    none = history.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, hours))).alias("lookback_hours"), F.lit(0).alias("_n"), F.lit(0).alias("_reads"))
+    loaded = F.sum(F.when(F.col("_reads") > 0, F.col("_n")).otherwise(0))
+    return (reads.unionByName(none).groupBy("lookback_hours")
+            .agg(loaded.alias("loaded"), (F.sum("_n") - loaded).alias("missed"), (F.sum(F.col("_n") * F.col("_reads")) - loaded).alias("read_again")))
+
+
 RESYNC_SCHEMA = "id bigint, op string, changed_at timestamp_ntz, payload string, ref_id bigint, load string, batch bigint"
 
 
