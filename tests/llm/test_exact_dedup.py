@@ -40,8 +40,32 @@ def test_filter_grows_from_stored_keys_and_forgets_deleted_ones():
 def test_index_is_carried_on(spark):
     changes = lambda rows: spark.createDataFrame([(digest(k), live) for k, live in rows], "digest binary, live boolean")
     first = update_index(None, changes([(k, True) for k in range(20)]), shards=3)
-    index = first.where("shard is not null").select("shard", "slots", "keys")
+    index = first.where("shard is not null").select("shard", "shards", "slots", "keys")
     second = update_index(index, changes([(1, False), (1, True), (2, True), (30, True), (31, False)]), shards=3)
     seen = {(bytes(row.digest), row.live): row.seen for row in second.where("digest is not null").collect()}
     assert seen == {(digest(1), False): True, (digest(1), True): False, (digest(2), True): True,
                     (digest(30), True): False, (digest(31), False): False}
+
+
+def test_keys_are_opened_only_after_a_hit():
+    shard = Shard()
+    for k in range(3000):
+        shard.insert(digest(k))
+    shard = Shard(shard.filter.slots.tobytes(), shard.keys.tobytes())
+    new = [shard.insert(digest(k)) for k in range(3000, 3020)]
+    assert not any(new) and len(shard.keys.opened) <= 1  # a false hit is rare
+    assert shard.insert(digest(7)) and shard.delete(digest(8)) and not shard.insert(digest(8))
+    assert len(shard.keys.opened) <= 3
+    assert sorted(shard.keys) == sorted(digest(k) for k in range(3020))
+
+
+def test_an_index_is_dealt_into_more_shards(spark):
+    changes = lambda ids: spark.createDataFrame([(digest(k), True) for k in ids], "digest binary, live boolean")
+    index = update_index(None, changes(range(500)), shards=2)
+    for shards in (6, 12):
+        result = update_index(index.where("shard is not null").select("shard", "shards", "slots", "keys"), changes([shards, 1000 + shards]), shards)
+        seen = {bytes(row.digest): row.seen for row in result.where("digest is not null").collect()}
+        assert seen == {digest(shards): True, digest(1000 + shards): False}
+        index = result
+    assert index.where("shard is not null").count() == 12
+    assert sum(len(row["keys"]) // 32 for row in index.where("shard is not null").collect()) == 502

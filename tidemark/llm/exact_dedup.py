@@ -1,17 +1,20 @@
 """Exact duplicates with a cuckoo-filter index of live content digests.
 
 Digests are dealt into shards by their first bytes. Each shard keeps a cuckoo
-filter, two bytes a slot, in front of its stored keys, the full SHA-256 digests.
-A digest that the filter doesn't know is new without a look at the keys. A hit is
-verified against the shard's keys, so a false hit never merges two texts.
+filter, two bytes a slot, in front of its stored keys, the full SHA-256 digests in
+256 buckets. A digest that the filter doesn't know is new without a look at the keys.
+A hit is verified against the keys of one bucket, so a false hit never merges two texts.
 Deleting a digest frees its slot. A filter that overflows is built anew at twice
-the size from the stored keys.
+the size from the stored keys. An index that grows is dealt into more shards.
 """
 
 from __future__ import annotations
 
 import math
 from array import array
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +28,7 @@ SHARD_CHANGES = 250_000
 #: Copies of one digest reach its shard as at most so many pre-aggregated rows.
 SLICES = 16
 
-INDEX_SCHEMA = "shard int, slots binary, keys binary"
+INDEX_SCHEMA = "shard int, shards int, slots binary, keys binary"
 
 
 class CuckooFilter:
@@ -75,57 +78,103 @@ class CuckooFilter:
             self._swap(second, mark, 0)
 
 
+class StoredKeys:
+    """Digests in buckets by one of their bytes; only buckets that are asked for are opened."""
+
+    def __init__(self, keys: bytes = b""):
+        self.stored = keys
+        self.opened: dict[int, set[bytes]] = {}
+        self.added: defaultdict[int, list[bytes]] = defaultdict(list)
+
+    def _stored(self, bucket: int) -> bytes:
+        """A bucket's part of the stored keys, which are sorted by bucket."""
+        rows = range(len(self.stored) // 32)
+        start, end = (bisect_left(rows, x, key=lambda k: self.stored[32 * k + 16]) for x in (bucket, bucket + 1))
+        return self.stored[32 * start:32 * end]
+
+    def open(self, bucket: int) -> set[bytes]:
+        if bucket not in self.opened:
+            data = self._stored(bucket)
+            self.opened[bucket] = {data[k:k + 32] for k in range(0, len(data), 32)}
+        self.opened[bucket].update(self.added.pop(bucket, ()))
+        return self.opened[bucket]
+
+    def add(self, digest: bytes) -> None:
+        self.added[digest[16]].append(digest)
+
+    def __iter__(self) -> Iterator[bytes]:
+        data = self.tobytes()
+        return (data[k:k + 32] for k in range(0, len(data), 32))
+
+    def tobytes(self) -> bytes:
+        return b"".join(b"".join([*(sorted(self.opened[b]) if b in self.opened else [self._stored(b)]), *sorted(self.added.get(b, ()))])
+                        for b in range(256))
+
+
 class Shard:
     """One shard of the index: the filter and the stored keys behind it."""
 
     def __init__(self, slots: bytes = b"", keys: bytes = b""):
-        self.filter = CuckooFilter(slots)
-        self.keys = {keys[k:k + 32] for k in range(0, len(keys), 32)}
+        self.filter, self.keys = CuckooFilter(slots), StoredKeys(keys)
 
     def insert(self, digest: bytes) -> bool:
         """Makes a digest live; True if it was live before."""
-        if digest in self.filter and digest in self.keys:
+        if digest in self.filter and digest in self.keys.open(digest[16]):
             return True
         self.keys.add(digest)
         if not self.filter.insert(digest):
-            size = len(self.filter.slots)
-            while not self._rebuilt(size := 2 * size):
-                pass
+            self.rebuild(2 * len(self.filter.slots))
         return False
 
-    def _rebuilt(self, slots: int) -> bool:
-        self.filter = CuckooFilter(bytes(2 * slots))
-        return all(map(self.filter.insert, self.keys))
+    def rebuild(self, slots: int) -> None:
+        """A new filter of at least so many slots, from the stored keys."""
+        while True:
+            self.filter = CuckooFilter(bytes(2 * slots))
+            if all(map(self.filter.insert, self.keys)):
+                return
+            slots *= 2
 
     def delete(self, digest: bytes) -> bool:
         """Removes a live digest; True if it was live."""
-        if digest not in self.filter or digest not in self.keys:
+        if digest not in self.filter or digest not in self.keys.open(digest[16]):
             return False
-        self.keys.remove(digest)
+        self.keys.open(digest[16]).remove(digest)
         self.filter.delete(digest)
         return True
 
+    def part(self, shard: int, shards: int) -> Shard:
+        """What belongs to one of several shards that take this one's place."""
+        own = Shard()
+        for digest in self.keys:
+            if int.from_bytes(digest[:4]) % shards == shard:
+                own.keys.add(digest)
+        own.rebuild(len(self.filter.slots))
+        return own
+
 
 def update_index(index: DataFrame | None, changes: DataFrame, shards: int) -> DataFrame:
     """Applies ``changes`` to an index and says which digests were live before.
 
     ``changes`` has ``digest`` (32 bytes) and ``live``: false deletes, true inserts;
-    within a call deletions come first. ``shards`` must stay the same for the life
-    of an index. The result has one row per change (``digest``, ``live`` and ``seen``,
-    whether the digest was live just before) and one per shard (``shard``, ``slots``,
+    within a call deletions come first. ``shards`` may grow between calls, to multiples of
+    the number before. The result has one row per change (``digest``, ``live`` and ``seen``,
+    whether the digest was live just before) and one per shard (``shard``, ``shards``, ``slots``,
     ``keys``), which is the new index; write it once and read both from there.
     """
     shard = F.pmod(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long"), F.lit(shards)).cast("int")
     index = index if index is not None else changes.sparkSession.createDataFrame([], INDEX_SCHEMA)
+    heirs = index.withColumn("shard", F.explode(F.sequence("shard", F.lit(shards - 1), "shards")))
 
     def apply(key: tuple, old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
         state = Shard(*old[["slots", "keys"]].iloc[0]) if len(old) else Shard()
+        if len(old) and old["shards"].iloc[0] != shards:
+            state = state.part(key[0], shards)
         new = new.sort_values("live", kind="stable")
         seen = [state.insert(x) if live else state.delete(x) for x, live in zip(new["digest"], new["live"])]
-        head = pd.DataFrame({"shard": [key[0]], "slots": [state.filter.slots.tobytes()], "keys": [b"".join(sorted(state.keys))]})
+        head = pd.DataFrame({"shard": [key[0]], "shards": [shards], "slots": [state.filter.slots.tobytes()], "keys": [state.keys.tobytes()]})
         return pd.concat([head, new[["digest", "live"]].assign(seen=seen)]).astype(object).where(lambda x: x.notna(), None)
 
-    return (index.groupBy("shard").cogroup(changes.select(shard.alias("shard"), "digest", "live").groupBy("shard"))
+    return (heirs.groupBy("shard").cogroup(changes.select(shard.alias("shard"), "digest", "live").groupBy("shard"))
             .applyInPandas(apply, INDEX_SCHEMA + ", digest binary, live boolean, seen boolean"))
 
 
