@@ -24,6 +24,8 @@ TRAINING_ROWS = 2500
 LEAST_DOCUMENTS = 4
 BEGINNINGS = (3, 5)
 STEPS, RATE, SHRINK = 120, 0.1, 3e-4
+#: Features of sentences that one step of a sum takes together.
+CELLS = 1 << 20
 
 OFFENDING = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 SENTENCE = re.compile(r"[^\s.!?][^.!?\n]*(?:[.!?]+(?!\S)|[.!?]*)")
@@ -66,6 +68,14 @@ def noisy_or(probabilities: list[float]) -> float:
     return float(-np.expm1(np.log1p(-np.minimum(probabilities, 1 - 1e-12)).sum())) if len(probabilities) else 0.0
 
 
+def summed(into: np.ndarray, values: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
+    """Adds up ``values[of]`` at the places ``into``, a piece at a time, so that no copy of all cells is needed."""
+    total = np.zeros(size)
+    for k in range(0, len(into), CELLS):
+        total += np.bincount(into[k:k + CELLS], values[of[k:k + CELLS]], size)
+    return total
+
+
 def train(texts: list[str], toxic: np.ndarray) -> SentenceModel:
     """Fits word weights so that the noisy-or over sentences explains the documents' labels.
 
@@ -73,29 +83,33 @@ def train(texts: list[str], toxic: np.ndarray) -> SentenceModel:
     """
     if len(set(toxic.tolist())) < 2:
         return SentenceModel({}, 30.0 if len(toxic) and toxic[0] else -30.0)
-    names, features, sentences, owner = {}, array("i"), array("i"), array("i")
+    names, documents, features, sentences, owner = {}, array("i"), array("i"), array("i"), array("i")
     for k, text in enumerate(texts):
+        own = set()
         for m in SENTENCE.finditer(text):
             bag = {names.setdefault(f, len(names)) for w in set(WORD.findall(m[0].lower())) for f in word_features(w)}
             features.extend(bag)
             sentences.extend([len(owner)] * len(bag))
             owner.append(k)
-    owner, feature, sentence = (np.array(x, np.int32) for x in (owner, features, sentences))
-    documents = np.bincount(np.unique(feature * np.int64(len(texts)) + owner[sentence]) // len(texts), minlength=len(names))
-    frequent = documents >= LEAST_DOCUMENTS
+            own |= bag
+        documents.extend([0] * (len(names) - len(documents)))
+        for f in own:
+            documents[f] += 1
+    owner, feature, sentence = (np.frombuffer(x, np.int32) for x in (owner, features, sentences))
+    frequent = np.frombuffer(documents, np.int32) >= LEAST_DOCUMENTS
     ids = [f for f, kept in zip(names, frequent) if kept]
     cells = frequent[feature]
-    feature, sentence = (np.cumsum(frequent) - 1)[feature[cells]], sentence[cells].astype(np.int64)
+    feature, sentence = (np.cumsum(frequent, dtype=np.int32) - 1)[feature[cells]], sentence[cells]
     del features, sentences, cells, names
     weights, bias = np.zeros(len(ids)), -4.0
     moments = np.zeros((2, len(ids) + 1))
     for step in range(1, STEPS + 1):
-        odds = bias + np.bincount(sentence, weights[feature], len(owner))
+        odds = bias + summed(sentence, weights, feature, len(owner))
         p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         clean = np.exp(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(texts)))
         pull = np.where(toxic == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0)
         slope = p * pull[owner] / len(texts)
-        slopes = np.append(np.bincount(feature, slope[sentence], len(ids)) + SHRINK * weights, slope.sum())
+        slopes = np.append(summed(feature, slope, sentence, len(ids)) + SHRINK * weights, slope.sum())
         moments = moments * [[0.9], [0.99]] + np.stack([slopes, slopes**2]) * [[0.1], [0.01]]
         change = RATE * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - change[:-1], bias - change[-1]
