@@ -33,6 +33,15 @@ def test_cuts_equal_a_plain_walk_and_texts_come_back(spark):
     assert {"psm", "spm", "plain"} == {row.form for row in made}
 
 
+def test_texts_come_back_without_a_pattern_search(spark):
+    """Searching whole texts for a pattern of all marks took most of the query's time."""
+    rows = [("<P>a<S>c<M>b", "psm"), ("<S>c<P>a<M>b", "spm"), ("<P><S><M>", "psm"), ("<P>a <<S>M>c<S<M>P>b", "psm"), ("a<M>b", "plain")]
+    found = spark.createDataFrame(rows, "output string, form string").select(restored(F.col("output"), F.col("form")).alias("text"))
+    assert [row.text for row in found.collect()] == ["abc", "abc", "", "a <P>bM>c<S", "a<M>b"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan and "regexp" not in plan
+
+
 def test_share_of_cut_documents_and_other_units(spark):
     rows = [(k, prose(k, 30)) for k in range(400)]
     made = fill_in_middle(documents(spark, rows), unit=r"\S+\s*", percent=50, suffix_first_percent=0).collect()

@@ -8,7 +8,6 @@ group, so the ends of the captures are the borders, and their number is that of
 from __future__ import annotations
 
 import hashlib
-import re
 
 import pandas as pd
 import regex
@@ -68,9 +67,14 @@ def fill_in_middle(docs: DataFrame, unit: str = LINE, percent: int = 100, suffix
 
 def restored(output: Column, form: Column, marks: tuple[str, str, str] = MARKS) -> Column:
     """The text that an output of ``fill_in_middle`` was made of."""
-    parts = F.split(output, "|".join(map(re.escape, marks)), -1)
-    return (F.when(form == "psm", F.concat(parts[1], parts[3], parts[2]))
-            .when(form == "spm", F.concat(parts[2], parts[3], parts[1])).otherwise(output))
+    prefix, suffix, middle = marks
+
+    def between(mark: str, following: str) -> Column:
+        return F.substring_index(F.substring_index(output, following, 1), mark, -1)
+
+    last = F.substring_index(output, middle, -1)
+    return (F.when(form == "psm", F.concat(between(prefix, suffix), last, between(suffix, middle)))
+            .when(form == "spm", F.concat(between(prefix, middle), last, between(suffix, prefix))).otherwise(output))
 
 
 def document_fill_in_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
