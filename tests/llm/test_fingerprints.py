@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents, prose, replaced
-from tidemark.llm.fingerprints import ANCHORS, document_fingerprints, fingerprint, likeness
+from tidemark.llm.fingerprints import document_fingerprints, fingerprint, likeness
 
 
 def hashed(*values):
@@ -29,7 +29,7 @@ def anchors(text):
     for k in range(len(pairs) - 2):
         if signed(pairs[k + 1]) >= min(signed(pairs[k]), signed(pairs[k + 2])):
             found.setdefault(hashed(pairs[k], pairs[k + 2]) & 2**31 - 1, k)
-    return [h << 32 | k for h, k in sorted(found.items())][:ANCHORS]
+    return [h << 32 | k for h, k in sorted(found.items())]
 
 
 def pairs_likeness(spark, rows):
@@ -54,6 +54,15 @@ def test_likeness(spark):
     assert few > 0.8
 
 
+def test_a_short_passage_of_long_texts_counts(spark):
+    passage = prose(7, 30)
+    left, right = (f"{prose(k, 1500)} {passage} {prose(k + 1, 1500)}" for k in (20, 30))
+    hashes = [{x >> 32 for x in anchors(text)} for text in (left, right)]
+    shared = len(hashes[0] & hashes[1])
+    assert shared > 10
+    assert pairs_likeness(spark, [(left, right)]) == [pytest.approx(2 * shared / sum(map(len, hashes)))]
+
+
 def test_shuffled_passages_count_less_than_ordered_ones(spark):
     parts = [prose(k, 100) for k in range(8)]
     ordered, reversed_ = pairs_likeness(spark, [(" ".join(parts), " ".join(parts)), (" ".join(parts), " ".join(parts[::-1]))])

@@ -4,8 +4,8 @@ A run of four words is an anchor if the smallest hash among its three word pairs
 first or the last pair. No neighbouring text has a say in this. So a passage has the same
 anchors in every document, and a change moves or removes only the anchors that it touches.
 
-A fingerprint keeps the anchors with the smallest hashes, each with its position. Two texts
-are compared by the anchors that they share in about the same order.
+A fingerprint has all anchors of a text, each with its position, so that even a short passage
+of a long text counts. Two texts are compared by the anchors that they share in about the same order.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ from tidemark.sources.files import read_table
 #: A word, of which very long ones count as several. Beyond U+0DFF, where most scripts need no spaces, a word is one character.
 WORD = r"[!-\u0DFF]{1,12}|\S"
 RUN = 4
-#: Anchors that a fingerprint keeps. The standard error of a likeness is at most 0.5 / sqrt(ANCHORS).
-ANCHORS = 64
 #: Shared anchors may be moved by this part of the text more or less than most others.
 SLACK = 8
 
 POSITION_BITS = 32
+#: Marks anchors of the right one of two texts. No position reaches this bit.
+RIGHT = 2**31
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -62,17 +62,16 @@ def syncmers(words: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The kept anchors of a text, an array of numbers in ascending order.
+    """All anchors of a text, an array of numbers in ascending order. Of repeated runs the first counts.
 
     A text of one to three words has one anchor, the whole text. Without words there is none.
     """
-    def kept(found: Column) -> Column:
-        first = F.filter(found, lambda x, k: (k == 0) | (hash_of(x) != hash_of(F.get(found, k - 1))))
-        return F.slice(first, 1, ANCHORS)
+    def first(found: Column) -> Column:
+        return F.filter(found, lambda x, k: (k == 0) | (hash_of(x) != hash_of(F.get(found, k - 1))))
 
     def made(words: Column) -> Column:
         short = F.filter(F.array(F.when(F.size(words) > 0, anchor(F.xxhash64(words), F.lit(0)))), lambda x: x.isNotNull())
-        return F.when(F.size(words) < RUN, short).otherwise(with_value(F.sort_array(F.array_compact(syncmers(words))), kept))
+        return F.when(F.size(words) < RUN, short).otherwise(with_value(F.sort_array(F.array_compact(syncmers(words))), first))
 
     return with_value(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), made)
 
@@ -80,30 +79,30 @@ def fingerprint(text: Column) -> Column:
 def likeness(left: Column, right: Column) -> Column:
     """How much two texts have in common by their fingerprints, from 0 to 1; 1 for two texts without words.
 
-    It is the share of their anchors that are in both texts and moved by about as much as most
-    others. Where a fingerprint is full, only hashes up to its last one are compared.
+    It is the share of their anchors that are in both texts and moved by about as much as most others.
     """
-    def compared(ends: Column) -> Column:
-        known = (F.filter(x, lambda y: y <= ends) for x in (left, right))
-        return with_value(F.struct(*(x.alias(side) for x, side in zip(known, ("left", "right")))), matched)
-
-    def matched(known: Column) -> Column:
-        sides = known["left"], known["right"]
-        shared = F.array_intersect(*(F.transform(x, hash_of) for x in sides))
-        places = with_value(shared, lambda both: F.array(*(
-            F.transform(F.filter(x, lambda y: F.array_contains(both, hash_of(y))), position_of) for x in sides)))
-        moves = with_value(places, lambda x: F.sort_array(F.zip_with(x[0], x[1], lambda a, b: a - b)))
+    def compared(both: Column) -> Column:
+        sides = both["left"], both["right"]
+        merged = F.sort_array(F.concat(sides[0], F.transform(sides[1], lambda x: x.bitwiseOR(F.lit(RIGHT)))))
         reach = F.greatest(*(F.array_max(F.transform(x, position_of)) for x in sides)) / SLACK
         anchors = F.size(sides[0]) + F.size(sides[1])
-        return F.when(anchors == 0, 1.0).otherwise(2 * with_value(F.struct(moves.alias("moves"), reach.alias("reach")), in_place) / anchors)
+        known = F.struct(with_value(merged, moved).alias("moves"), reach.alias("reach"))
+        return F.when(anchors == 0, 1.0).otherwise(2 * with_value(known, in_place) / anchors)
+
+    def moved(merged: Column) -> Column:
+        """How far each shared anchor moved: its two places are neighbours, the left text's first."""
+        def move(x: Column, k: Column) -> Column:
+            following = F.get(merged, k + 1)
+            return F.when(hash_of(x) == hash_of(following), x - following + RIGHT)
+
+        return F.sort_array(F.array_compact(F.transform(merged, move)))
 
     def in_place(known: Column) -> Column:
         usual = F.get(known["moves"], F.floor(F.size(known["moves"]) / 2).cast("int"))
-        return with_value(F.struct(usual - known["reach"], usual + known["reach"]),
-                          lambda span: F.size(F.filter(known["moves"], lambda x: x.between(span["col1"], span["col2"]))))
+        return with_value(F.struct(known["moves"].alias("moves"), (usual - known["reach"]).alias("low"), (usual + known["reach"]).alias("high")),
+                          lambda x: F.size(F.filter(x["moves"], lambda move: move.between(x["low"], x["high"]))))
 
-    last = (F.coalesce(F.get(x, F.lit(ANCHORS - 1)).bitwiseOR(F.lit(2**POSITION_BITS - 1)), F.lit(2**63 - 1)) for x in (left, right))
-    return with_value(F.least(*last), compared)
+    return with_value(F.struct(left.alias("left"), right.alias("right")), compared)
 
 
 def as_text(found: Column) -> Column:
@@ -112,11 +111,10 @@ def as_text(found: Column) -> Column:
 
 
 def with_neighbours(docs: DataFrame) -> DataFrame:
-    """Every row's doc_id, text, n_chars and anchors with what its neighbour lends it: head and next_anchors.
+    """Every row's doc_id, text and n_chars with its neighbour's text, next_text.
 
-    The neighbour is the next document by doc_id, after the last one the first. ``head`` is the first
-    part of its text, as long as a quarter of the row's own. Equal rows count as one neighbour.
-    Texts are shuffled once, their heads once more.
+    The neighbour is the next document by doc_id, after the last one the first. Equal rows count as
+    one neighbour. Texts are shuffled twice, as a row's own and as its neighbour's.
     """
     text = F.coalesce("text", F.lit(""))
     key = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.md5(text))
@@ -124,11 +122,10 @@ def with_neighbours(docs: DataFrame) -> DataFrame:
     order = with_position(ids, [F.col("doc_id").asc_nulls_first(), F.col("key")], "place")
     before = F.when(F.col("place") == 1, order.count()).otherwise(F.col("place") - 1)
     borrowers = order.join(order.select(F.col("key").alias("next_key"), before.alias("place")), "place")
-    texts = docs.select(key.alias("key"), text.alias("text"), fingerprint(text).alias("anchors"))
-    lent = (texts.withColumnRenamed("key", "next_key").join(borrowers.hint("merge"), "next_key")
-            .select("key", "doc_id", "n_chars", F.left("text", quarter()).alias("head"), F.col("anchors").alias("next_anchors"))
-            .dropDuplicates(["key"]))
-    return texts.join(lent.hint("merge"), "key")
+    texts = docs.select(key.alias("key"), text.alias("text"))
+    following = (texts.withColumnRenamed("key", "next_key").join(borrowers.hint("merge"), "next_key")
+                 .select("key", "doc_id", "n_chars", F.col("text").alias("next_text")).dropDuplicates(["key"]))
+    return texts.join(following.hint("merge"), "key")
 
 
 def quarter() -> Column:
@@ -141,9 +138,10 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     The replacement is the beginning of the next document. ``near_edited`` compares a text with
     the edited one, ``near_next`` with the next document.
     """
-    edited = F.concat(F.left("text", F.col("n_chars") - quarter()), "head")
+    edited = F.concat(F.left("text", F.col("n_chars") - quarter()), F.left("next_text", quarter()))
     both = (with_neighbours(read_table(spark, sf_dir, "documents")).withColumn("edited", edited)
-            .withColumn("edited_anchors", fingerprint(F.col("edited"))))
+            .withColumns({"anchors": fingerprint(F.col("text")), "edited_anchors": fingerprint(F.col("edited")),
+                          "next_anchors": fingerprint(F.col("next_text"))}))
     return both.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                        as_text(F.col("anchors")).alias("fingerprint"), as_text(F.col("edited_anchors")).alias("edited_fingerprint"),
                        likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
