@@ -3,7 +3,7 @@ import os
 import sentencepiece
 
 from tests.llm.rows import ODD, documents, prose
-from tidemark.llm.sentencepiece_tokens import encode_texts
+from tidemark.llm.sentencepiece_tokens import encode_texts, lattice_of
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ENGLISH = "The  quick (brown) fox's 12,345 jumps -- over\nthe lazy dog!!! aaaaaaaaaa aaaa ▁marked▁ http://example.org/a?b=c "
@@ -17,5 +17,16 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_a_full_store_keeps_the_words_in_use(monkeypatch):
+    lattice, learned = lattice_of(MODEL), []
+    learn = lattice.learn
+    monkeypatch.setattr(lattice, "MAX_WORDS", 3)
+    monkeypatch.setattr(lattice, "learn", lambda words: learned.append(words) or learn(words))
+    lattice.encode(["the quick fox"])
+    assert lattice.encode(["the dog"])[0].tolist() == sentencepiece.SentencePieceProcessor(model_file=MODEL).encode("the dog")
+    assert learned == [{"▁the", "▁quick", "▁fox"}, {"▁dog"}]
+    assert lattice_of(MODEL) is lattice
+
+
 def test_empty_table(spark):
     assert encode_texts(documents(spark, []), MODEL).collect() == []

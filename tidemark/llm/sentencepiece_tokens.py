@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +97,7 @@ class PieceLattice:
 
     def learn(self, words: set[str]) -> None:
         """Encodes words in sorted order, going on from the forward table of the shared prefix."""
-        ids, apart, lengths, last, before = self.ids, self.apart, self.lengths, [""], ""
+        pieces, apart, lengths, last, before = self.ids, self.apart, self.lengths, [""], ""
         for word in sorted(words):
             common, most = 0, min(len(before), len(word))
             while common < most and before[common] == word[common]:
@@ -108,31 +110,43 @@ class PieceLattice:
                     if start < 0:
                         continue
                     piece = word[start:end]
-                    if length > 1 and piece not in ids:
+                    if length > 1 and piece not in pieces:
                         continue
-                    if start == 0 or (apart.get((last[start], piece)) or self.stays_apart(last[start], piece)):
-                        last.append(piece)
-                        break
+                    if start:
+                        known = apart.get((last[start], piece))
+                        if known is None:
+                            known = self.stays_apart(last[start], piece)
+                        if not known:
+                            continue
+                    last.append(piece)
+                    break
             before, end, path = word, len(word), []
             while end:
                 path.append(last[end])
                 end -= len(last[end])
-            self.words[word] = np.array([k for piece in reversed(path) for k in self._piece_ids(piece)], np.int32).tobytes()
+            self.words[word] = array("i", [k for piece in reversed(path) for k in self._piece_ids(piece)]).tobytes()
 
     def _piece_ids(self, piece: str) -> list[int]:
         return [self.ids[piece]] if piece in self.ids else [self.bytes[x] for x in piece.encode()]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
+        distinct = {word for words in split for word in words}
         if len(self.words) >= self.MAX_WORDS:
-            self.words.clear()
-        self.learn({word for words in split for word in words} - self.words.keys())
+            self.words = {word: self.words[word] for word in distinct if word in self.words}
+        self.learn({word for word in distinct if word not in self.words})
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(1)
+def lattice_of(model_file: str) -> PieceLattice:
+    """One lattice per Python worker: Spark runs many tasks in it, and each finds the words and pairs of those before it."""
+    return PieceLattice(sentencepiece.SentencePieceProcessor(model_file=model_file))
+
+
 #: Texts whose new words are sorted and encoded together.
 TEXTS = 500
 
@@ -148,7 +162,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     name = os.path.basename(model_file)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(sentencepiece.SentencePieceProcessor(model_file=SparkFiles.get(name)))
+        lattice = lattice_of(SparkFiles.get(name))
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(start, TEXTS)
