@@ -1,9 +1,11 @@
+import gc
 import os
 
+import pyarrow as pa
 import sentencepiece
 
 from tests.llm.rows import ODD, documents, prose
-from tidemark.llm.sentencepiece_tokens import encode_texts, lattice_of
+from tidemark.llm.sentencepiece_tokens import PieceLattice, encode_texts, lattice_of
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ENGLISH = "The  quick (brown) fox's 12,345 jumps -- over\nthe lazy dog!!! aaaaaaaaaa aaaa ▁marked▁ http://example.org/a?b=c "
@@ -28,5 +30,15 @@ def test_a_full_store_keeps_the_words_in_use(monkeypatch):
     assert lattice_of(MODEL) is lattice
 
 
+def test_workers_drop_their_tables_after_the_job(spark):
+    def tables(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([sum(isinstance(x, PieceLattice) for x in gc.get_objects())] * len(batch))], ["n"])
+
+    docs = documents(spark, [(k, prose(k, 50)) for k in range(8)]).repartition(8)
+    assert len(encode_texts(docs, MODEL).collect()) == 8
+    assert {row.n for row in spark.range(0, 8, 1, 8).mapInArrow(tables, "n long").collect()} == {0}
+
+
 def test_empty_table(spark):
     assert encode_texts(documents(spark, []), MODEL).collect() == []

@@ -16,7 +16,8 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
+from weakref import WeakValueDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,8 @@ class PieceLattice:
         for value, k in enumerate(self.bytes):
             self.surface[k] = bytes([value])
         self.edges: dict[str, tuple[list, list]] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        #: By the numbers of two adjacent pieces, packed into one integer to save memory.
+        self.apart: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
 
     def _edges(self, piece: str) -> tuple[list, list]:
@@ -77,32 +79,27 @@ class PieceLattice:
 
     def stays_apart(self, first: str, second: str) -> bool:
         """Whether merging leaves a border between two adjacent pieces; of equal merges the left one goes first."""
-        known = self.apart.get((first, second))
-        if known is None:
-            ends, starts, i, j, known = self._edges(first)[1], self._edges(second)[0], 0, 0, True
-            while known and (i < len(ends) and j < len(starts)):
-                (end, left_rank), (start, right_rank) = ends[i], starts[j]
-                across = self.ranks.get(end + start, NEVER)
-                known = across == NEVER or across >= left_rank or across > right_rank
-                if left_rank <= right_rank:
-                    i += 1
-                else:
-                    j += 1
-                if left_rank == right_rank == NEVER:
-                    break
-            if len(self.apart) >= self.MAX_PAIRS:
-                self.apart.clear()
-            self.apart[first, second] = known
-        return known
+        ends, starts, i, j, apart = self._edges(first)[1], self._edges(second)[0], 0, 0, True
+        while apart and (i < len(ends) and j < len(starts)):
+            (end, left_rank), (start, right_rank) = ends[i], starts[j]
+            across = self.ranks.get(end + start, NEVER)
+            apart = across == NEVER or across >= left_rank or across > right_rank
+            if left_rank <= right_rank:
+                i += 1
+            else:
+                j += 1
+            if left_rank == right_rank == NEVER:
+                break
+        return apart
 
     def learn(self, words: set[str]) -> None:
         """Encodes words in sorted order, going on from the forward table of the shared prefix."""
-        pieces, apart, lengths, last, before = self.ids, self.apart, self.lengths, [""], ""
+        pieces, apart, lengths, last, numbers, before = self.ids, self.apart, self.lengths, [""], [0], ""
         for word in sorted(words):
             common, most = 0, min(len(before), len(word))
             while common < most and before[common] == word[common]:
                 common += 1
-            del last[common + 1:]
+            del last[common + 1:], numbers[common + 1:]
             for end in range(common + 1, len(word) + 1):
                 ending = word[max(0, end - 3):end]
                 for length in lengths.get(ending) or lengths.get(ending[1:]) or (1,):
@@ -110,15 +107,22 @@ class PieceLattice:
                     if start < 0:
                         continue
                     piece = word[start:end]
-                    if length > 1 and piece not in pieces:
-                        continue
+                    number = pieces.get(piece)
+                    if number is None:
+                        if length > 1:
+                            continue
+                        number = len(self.surface) + ord(piece)
                     if start:
-                        known = apart.get((last[start], piece))
+                        pair = numbers[start] << 32 | number
+                        known = apart.get(pair)
                         if known is None:
-                            known = self.stays_apart(last[start], piece)
+                            if len(apart) >= self.MAX_PAIRS:
+                                apart.clear()
+                            known = apart[pair] = self.stays_apart(last[start], piece)
                         if not known:
                             continue
                     last.append(piece)
+                    numbers.append(number)
                     break
             before, end, path = word, len(word), []
             while end:
@@ -141,10 +145,31 @@ class PieceLattice:
         return b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-@lru_cache(1)
+#: The lattices in use in this process, by model file.
+LATTICES: WeakValueDictionary[str, PieceLattice] = WeakValueDictionary()
+
+
 def lattice_of(model_file: str) -> PieceLattice:
-    """One lattice per Python worker: Spark runs many tasks in it, and each finds the words and pairs of those before it."""
-    return PieceLattice(sentencepiece.SentencePieceProcessor(model_file=model_file))
+    """The lattice of a model: the one in use in this process, if there is one."""
+    lattice = LATTICES.get(model_file)
+    if lattice is None:
+        lattice = LATTICES[model_file] = PieceLattice(sentencepiece.SentencePieceProcessor(model_file=model_file))
+    return lattice
+
+
+class SharedModel:
+    """A model file on the executors, as a value to broadcast.
+
+    A Python worker keeps a broadcast value as long as its tasks use it. So each task of a
+    job finds the words and pairs of those before it, and later jobs get the memory back.
+    """
+
+    def __init__(self, name: str):
+        self.name = name
+
+    @cached_property
+    def lattice(self) -> PieceLattice:
+        return lattice_of(SparkFiles.get(self.name))
 
 
 #: Texts whose new words are sorted and encoded together.
@@ -159,10 +184,10 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     encoded alike, other columns are ignored. The model file is sent to the executors.
     """
     docs.sparkSession.sparkContext.addFile(model_file)
-    name = os.path.basename(model_file)
+    shared = docs.sparkSession.sparkContext.broadcast(SharedModel(os.path.basename(model_file)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = lattice_of(SparkFiles.get(name))
+        lattice = shared.value.lattice
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(start, TEXTS)
