@@ -1,5 +1,6 @@
 """The three dedup variants on hand-made edge cases: ties, NULL times, NULL keys."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -71,6 +72,18 @@ def test_hot_key_with_many_times_ranks_like_a_window(spark):
     assert ranks.count() == df.count()
 
 
+def test_dense_rank_of_large_and_small_keys_together(spark):
+    # one key with a third of the rows, small keys, NULL in keys and times, and every row twice
+    keys = [(1, None)] * 300 + [(None, i % 9) for i in range(200)] + [(i % 70, i % 7) for i in range(400)]
+    data = [(a, b, None if i % 11 == 0 else datetime(2020, 1, 1, i * 7 % 24)) for i, (a, b) in enumerate(keys)] * 2
+    ranked = dedup.with_dense_rank(spark.createDataFrame(data, "idxnr int, countnr int, rndsortts timestamp_ntz"), KEYS, "rndsortts")
+    times = {}
+    for a, b, time in data:
+        times.setdefault((a, b), set()).add(time or datetime.min)
+    expected = Counter((a, b, time, sorted(times[a, b]).index(time or datetime.min) + 1) for a, b, time in data)
+    assert Counter(map(tuple, ranked.collect())) == expected
+
+
 def test_distinct_rows_treat_nulls_as_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, "a")], "id int, p string")
     assert dedup.distinct_rows(df).count() == 2

@@ -1,6 +1,6 @@
 """Physical plans: pushed filters, no needless shuffles, no Python in the hot path."""
 
-from tidemark.operators.dedup import dedup_earliest_rank
+from tidemark.operators.dedup import dedup_earliest_rank, with_dense_rank
 from tidemark.operators.joins import save_bucketed
 from tidemark.operators.transforms import filter_range
 from tidemark.plans import history_jobs, keyed_jobs
@@ -47,6 +47,12 @@ def test_dedup_runs_without_python(spark, data_dir):
     assert "Python" not in text and "ArrowEval" not in text
 
 
+def test_dense_rank_of_small_keys_shuffles_rows_once(spark):
+    rows = spark.range(2000).selectExpr("id % 700 AS k", "id AS time", "'text' AS note")
+    text = plan(with_dense_rank(rows, ["k"], "time"))
+    assert text.count("Exchange") == 1 and "Join" not in text
+
+
 def test_copy_jobs_do_not_shuffle(spark, data_dir):
     from tidemark.operators.transforms import filter_below
     df = filter_below(keyed_jobs.keyed(spark, f"{data_dir}/sf0.001"), 0, 10_000)

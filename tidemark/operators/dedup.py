Dense ranks: rank ordinary keys with one shuffle

Symptom: with_dense_rank shuffled the rows and five times their keys and times. At 1,010,010 rows that was 116 MB written and 132 read for 20 MB of Parquet.
Evidence: Every key was ranked by its place in a global sort, with a grouped pass and two joins after it. Only a key too large for one task needs that.
Fix: A window ranks each key. Keys are first counted per hash bucket; those in a bucket with more rows than an average task gets still go through the global sort, so a very large key stays spread over many tasks.
Effect: at 1 GB of input CPU 475 -> 282 s, shuffle 1.18 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.30 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 1493 -> 558 s, shuffle 7.01 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 1.77 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 478 -> 254 s, shuffle 1.18 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -23,6 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import with_position
+from tidemark.operators.profile import bucket_profile
+
+#: Hash buckets in which keys are counted, for each task of a shuffle: an ordinary bucket has a quarter of a task's rows.
+BUCKETS_PER_TASK = 4
 
 
 def _join_back(df: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,6 +53,22 @@ def with_group_max(df: DataFrame, keys: Sequence[str], ts: str, name: str = "max
 def with_dense_rank(df: DataFrame, keys: Sequence[str], ts: str, name: str = "rank") -> DataFrame:
     """Every row with its dense rank of ``ts`` ascending within the key, NULL first.
 
+    A window ranks each key within one task, which takes one shuffle of the rows.
+    Keys are first counted in hash buckets. Those in a bucket with more rows than
+    an average task gets are ranked by position instead, over many tasks.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_TASK * tasks))
+    large = bucket_profile(df, bucket).filter(F.col("share") > 1 / tasks).select("bucket")
+    in_large = bucket.isin([row["bucket"] for row in large.collect()])
+    by_time = Window.partitionBy(*keys).orderBy(F.col(ts).asc_nulls_first())
+    return (df.filter(~in_large).withColumn(name, F.dense_rank().over(by_time))
+            .unionByName(_with_rank_by_position(df.filter(in_large), keys, ts, name)))
+
+
+def _with_rank_by_position(df: DataFrame, keys: Sequence[str], ts: str, name: str) -> DataFrame:
+    """``with_dense_rank`` for keys with more rows than one task should hold.
+
     Ranks come from the distinct (key, time) pairs placed in one global order:
     a pair's rank is its position minus the position of its key's first pair.
     That order is range partitioned, so a key with a huge number of rows is
