@@ -53,6 +53,11 @@ def test_dense_rank_of_small_keys_shuffles_rows_once(spark):
     assert text.count("Exchange") == 1 and "Join" not in text
 
 
+def test_timeline_shuffles_the_history_once(spark, data_dir):
+    text = plan(history_jobs.version_timeline(spark, f"{data_dir}/sf0.001"))
+    assert text.count("Exchange") == 1 and "Join" not in text
+
+
 def test_copy_jobs_do_not_shuffle(spark, data_dir):
     from tidemark.operators.transforms import filter_below
     df = filter_below(keyed_jobs.keyed(spark, f"{data_dir}/sf0.001"), 0, 10_000)

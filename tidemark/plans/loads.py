Version timeline: shuffle the history once

Symptom: version_timeline shuffled every row of the history twice, 55 MB for 20 MB of Parquet at 536,087 rows.
Evidence: Removing repeated versions dealt the rows out by all columns, and the window then dealt them out again by id.
Fix: The window's sort puts equal versions side by side, and all but the first are dropped there, so only the shuffle by id is left.
Effect: at 1 GB of input CPU 266 -> 225 s, shuffle 0.55 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 622 -> 465 s, shuffle 3.34 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 235 -> 168 MB; with hot keys, at 1 GB of input CPU 237 -> 222 s, shuffle 0.55 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -370,13 +370,16 @@ def version_timeline(history: DataFrame, columns: Sequence[str], key: str = "id"
 
     A version ends at the key's next later time; versions of one time share their
     end. Walking back in time, the last change of time seen is that end, so one
-    sort per key serves all, without a self-join.
+    sort per key serves all, without a self-join. Equal rows share a rank in that
+    order, and only the first of them stays: its rank is its row number. So rows
+    are shuffled once.
     """
-    back = Window.partitionBy(key).orderBy(F.desc(ts))
+    back = Window.partitionBy(key).orderBy(F.desc(ts), *columns)
     later = F.lag(ts).over(back)
-    return (history.select(key, *columns, ts).distinct()
+    return (history.select(key, *columns, ts)
+            .withColumn("_first", F.rank().over(back) == F.row_number().over(back))
             .withColumn("_later", later).withColumn("_change", F.when(F.col("_later") != F.col(ts), F.col("_later")))
-            .withColumn("valid_to", F.last("_change", ignorenulls=True).over(back))
+            .withColumn("valid_to", F.last("_change", ignorenulls=True).over(back)).where("_first")
             .select(key, *columns, F.col(ts).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")))
 
 
